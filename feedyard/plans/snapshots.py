@@ -160,3 +160,54 @@ def sales_orders_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _run(
         spark, "sales_orders", lambda t: load_orders(spark, read_table(spark, folder, "order_lines"), t, DEFAULT_AS_OF)
     )
+
+
+def sink_snapshot_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a product cost snapshot with the raw cost feed (all six text columns) and read it back.
+
+    The target first holds the usual five-column typed snapshot, so the read
+    back shows that both the rows and the schema were replaced.
+    """
+    target = new_work_dir(spark, "snapshot-replace")
+    costs = read_table(spark, folder, "material_costs")
+    load_product_cost(spark, costs, target)
+    replace_snapshot(spark, costs, target, skip_empty=False)
+    return read_snapshot(spark, target)
+
+
+REFRESH_ORDER = ["sales", "sales_orders", "product_cost", "logistics_3pl", "deliveries", "inventory"]
+
+
+def refresh_all(spark: SparkSession, folder: str, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
+    """Run the six feed loads in fixed order for one ``as_of``; returns each target's location.
+
+    The sales history at ``root``/sales must exist. A failing flow raises, so
+    later flows do not run while earlier targets stay as loaded.
+    """
+    from feedyard.plans.sales_loads import run_sales_auto
+
+    targets = {name: f"{root.rstrip('/')}/{name}" for name in REFRESH_ORDER}
+    run_sales_auto(spark, read_table(spark, folder, "invoice_lines"), targets["sales"], as_of)
+    load_orders(spark, read_table(spark, folder, "order_lines"), targets["sales_orders"], as_of)
+    load_product_cost(spark, read_table(spark, folder, "material_costs"), targets["product_cost"])
+    load_logistics(spark, read_table(spark, folder, "logistics_releases"), targets["logistics_3pl"], as_of)
+    load_deliveries(spark, read_table(spark, folder, "goods_deliveries"), targets["deliveries"], as_of)
+    load_inventory(spark, read_table(spark, folder, "stock_levels"), targets["inventory"])
+    return targets
+
+
+def refresh_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every feed load for one as_of into fresh targets and report each target's row count."""
+    from feedyard.plans.sales_loads import seed_history
+
+    root = new_work_dir(spark, "refresh-all")
+    seed_history(spark, read_table(spark, folder, "sales_history"), f"{root}/sales")
+    targets = refresh_all(spark, folder, root)
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")
+        for name, path in targets.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

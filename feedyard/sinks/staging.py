@@ -8,6 +8,8 @@ retried from files rather than by re-reading the source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.session import new_work_dir
@@ -20,7 +22,8 @@ def stage(spark: SparkSession, batch: DataFrame, purpose: str, partition_by: str
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return path, spark.read.parquet(path)
+    # The batch's own schema reads back an empty batch too (no files to infer from).
+    return path, spark.read.schema(batch.schema).parquet(path)
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
@@ -37,3 +40,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def sibling_path(target: str, purpose: str) -> str:
+    """A fresh folder next to ``target`` (same file system, so a rename can move it into place)."""
+    return f"{target.rstrip('/')}.{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def swap_into_place(spark: SparkSession, staged_path: str, target: str) -> None:
+    """Rename a fully written folder to ``target``, moving any current ``target`` aside first.
+
+    Both steps are metadata renames. Readers see either the old or the new
+    snapshot, or briefly no snapshot, never a partial one.
+    """
+    new, fs = _fs(spark, staged_path)
+    old, _ = _fs(spark, target)
+    if fs.exists(old):
+        retired, _ = _fs(spark, sibling_path(target, "retired"))
+        if not fs.rename(old, retired):
+            raise OSError(f"could not move the current snapshot at {target} aside")
+    if not fs.rename(new, old):
+        raise OSError(f"could not move the staged snapshot into {target}")
