@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import feeds
+from feedyard.plans import sql_fragments as q
 from feedyard.functions import blank_to_null, decimal_or_null, or_empty, period_month, wire_timestamp
 from feedyard.operators.scope import trailing_start
 from feedyard.session import new_work_dir
@@ -211,3 +212,34 @@ def refresh_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _nullif_empty(c: str) -> str:
+    return f"nullif({c}, '') AS {c}"
+
+
+PRODUCT_COST_SNAPSHOT_SQL = (
+    "SELECT nullif(CMATERIAL, '') AS Material, nullif(TMATERIAL, '') AS TMATERIAL, nullif(CPERMEST, '') AS CPERMEST, "
+    f"nullif(TPERMEST, '') AS TPERMEST, {q.decimal('FCVALPCOMP')} AS FCVALPCOMP "
+    "FROM material_costs WHERE CPERMEST = '250' AND CSETOFBKS = 'ZC01'"
+)
+LOGISTICS_3PL_SNAPSHOT_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"{q.decimal(c)} AS {c}" if c == feeds.LOGISTICS_QTY else _nullif_empty(c) for c in feeds.LOGISTICS_SELECT
+    )
+    + f" FROM logistics_releases WHERE CBUSINEERENCEBC7B6311A522DAAC = '114' "
+    f"AND {q.wire_ts(feeds.LOGISTICS_RELEASE_DATE)} >= TIMESTAMP '2025-10-01 00:00:00'"
+)
+DELIVERIES_SNAPSHOT_SQL = (
+    "SELECT "
+    + ", ".join(_nullif_empty(c) for c in feeds.DELIVERIES_SELECT)
+    + f" FROM goods_deliveries WHERE {q.wire_ts('CDOC_INV_DATE')} >= TIMESTAMP '2026-02-01 00:00:00'"
+)
+_INVENTORY_RAW = "coalesce(KCZDF91AEE1AD2B1DE80EEC9B, '0')"
+_INVENTORY_QTY_SQL = f"coalesce({q.decimal(_INVENTORY_RAW)}, 0.0)"
+INVENTORY_SNAPSHOT_SQL = (
+    f"SELECT coalesce(CPRODUCT_ID, '') AS Product, {_INVENTORY_QTY_SQL} AS Inventario_Disponible FROM stock_levels "
+    f"WHERE PAR_SEL_SPA_ID = '250' AND PAR_SEL_CATEGORY = '14' AND {_INVENTORY_QTY_SQL} <> 0"
+)
+SINK_SNAPSHOT_REPLACE_SQL = "SELECT * FROM material_costs"

@@ -47,3 +47,53 @@ NET_LINES = (
     "WHERE CDSR_PROC_CATID IS DISTINCT FROM 'CA_2' "
     f"AND {month('CFISCALDDATES6F44DC8D81C7C41F')} IS NOT NULL"
 )
+
+
+def sales_target_rows(where: str) -> str:
+    """invoice_lines rows matching ``where`` mapped to the 19 sales history columns."""
+    def txt(c: str) -> str:
+        return f"coalesce({c}, '')"
+
+    def cut(c: str, n: int) -> str:
+        return f"substr(coalesce({c}, ''), 1, {n})"
+
+    def measure(c: str) -> str:
+        return decimal(f"coalesce({c}, '0')")
+
+    return (
+        "SELECT "
+        f"{txt('C1CINHUUIDsDOC_INV_DATE')} AS Invoice_Date, {txt('CCUSTOMER')} AS Customer, "
+        f"{cut('C1CUSTOMERsCITY_NAME', 100)} AS City, {txt('CACCPERIOD')} AS Accounting_Period, "
+        f"{txt('CCINHUUID')} AS Invoice, {strip(txt('CFISCALDDATES6F44DC8D81C7C41F'))} AS FiscalMonthYear, "
+        f"{cut('CPRODUCT', 100)} AS Product, {txt('CPROFITCTR')} AS Profit_Center, "
+        f"{txt('CSALESUNIT')} AS Sales_Unit, {txt('CZCE03SBUDES')} AS E03_SBU_Name, "
+        f"0.0 - {measure('KCZ38704318CAF9C0490E065D')} AS VENTAS_US, "
+        f"0.0 - {measure('KCZ206B9BDD38BC08F314528E')} AS COSTO_US, "
+        f"{measure('KCZ80E56A9357921903E24583')} AS Cantidad_FacUS, "
+        f"{cut('TCUSTOMER', 50)} AS Customer_Name, {txt('T1CUSTOMERsREGION_CODE')} AS State, "
+        f"{txt('TCOUNTRY_CODE')} AS Country_Region, {cut('T1CINIUUIDsIP_PR_RC_UUID', 60)} AS Ship_To, "
+        f"{cut('TRESPEMP', 50)} AS Person_Responsible, 'Dic 2025 en adelante' AS periodo_data "
+        f"FROM invoice_lines WHERE {where}"
+    )
+
+
+def period_reload(labels: list[str], where: str) -> str:
+    """History after replacing ``labels`` with the mapped rows matching ``where`` (nothing changes if none match)."""
+    r = "(" + ", ".join(f"'{x}'" for x in labels) + ")"
+    batch = sales_target_rows(where)
+    return (
+        f"WITH b AS ({batch}) "
+        f"SELECT * FROM sales_history WHERE (SELECT count(*) FROM b) = 0 OR FiscalMonthYear IS NULL "
+        f"OR FiscalMonthYear NOT IN {r} UNION ALL SELECT * FROM b"
+    )
+
+
+def in_labels(labels: list[str]) -> str:
+    return f"{strip('CFISCALDDATES6F44DC8D81C7C41F')} IN (" + ", ".join(f"'{x}'" for x in labels) + ")"
+
+
+KEPT_CATEGORY = "CDSR_PROC_CATID IS DISTINCT FROM 'CA_2'"
+
+
+def posted_since(ts: str) -> str:
+    return f"coalesce({wire_ts('CPOSTDATE')} >= TIMESTAMP '{ts}', false)"
