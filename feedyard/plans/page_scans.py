@@ -57,7 +57,7 @@ def latest_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_scan_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+def decoded_scan_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Latest response per scan position, parsed when it can be read, cut from the plan once."""
     chosen = latest_responses(pages.where((F.col("skip") % F.col("top")) == 0))
     readable = chosen.where(~F.col("conflict") & (F.col("status") == 200))
@@ -131,7 +131,7 @@ def decide_captures(summaries: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    decoded = _decoded_scan_pages(spark, pages)
+    decoded = decoded_scan_pages(spark, pages)
     decisions = decide_captures(page_summaries(decoded))
     return decoded, decisions
 
@@ -172,7 +172,7 @@ def page_validation(spark: SparkSession, folder: str, quarantine: str | None = N
 def capped_scan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each capture read as one capped request: the entries of its skip-0 page, and whether the cap was hit."""
     pages = read_table(spark, folder, "feed_pages").where(F.col("skip") == 0)
-    decoded = _decoded_scan_pages(spark, pages)
+    decoded = decoded_scan_pages(spark, pages)
     first = page_summaries(decoded).where(
         ~F.col("conflict") & (F.col("status") == 200) & (F.col("kind") == FEED)
     ).select("capture_id", (F.col("n_entries") == F.col("top")).alias("cap_reached"))
