@@ -11,9 +11,10 @@ batch done only after the writes.
 
 The published result is the newest decision of every capture: a page that
 arrives late (a missing page, a newer copy) simply makes its capture be
-decided again. Each micro-batch reads only the staged pages of the captures
-it touched (a semi join on ``capture_id``), so its work follows the batch,
-not the history.
+decided again. Staged pages are laid out by a hash bucket of ``capture_id``;
+a micro-batch lists the buckets it touched (at most ``BUCKETS`` numbers),
+lets partition pruning skip every other bucket, then keeps the touched
+captures with a semi join, so its work follows the batch, not the history.
 """
 
 from __future__ import annotations
@@ -26,14 +27,33 @@ from feedyard.sources.pages import page_summaries
 from feedyard.streaming.sales_streams import run_until_caught_up
 
 
+BUCKET = "capture_bucket"
+BUCKETS = 256
+
+
+def capture_bucket() -> F.Column:
+    """Hash bucket of a capture; staged pages are laid out by it so a batch reads only its buckets."""
+    return F.pmod(F.xxhash64("capture_id"), F.lit(BUCKETS)).cast("int")
+
+
 def ingest_sink(target: str):
     """foreachBatch function staging pages and re-deciding the captures they touch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{target}/pages/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{target}/pages/batch_id={batch_id}").select("capture_id").distinct()
-        pages = spark.read.parquet(f"{target}/pages").drop("batch_id").join(touched, "capture_id", "left_semi")
+        staged = f"{target}/pages/batch_id={batch_id}"
+        batch.withColumn(BUCKET, capture_bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+        this_batch = spark.read.parquet(staged)
+        buckets = [r[0] for r in this_batch.select(BUCKET).distinct().collect()]
+        touched = this_batch.select("capture_id").distinct()
+        pages = (
+            spark.read.parquet(f"{target}/pages")
+            .where(F.col(BUCKET).isin(buckets))
+            .drop("batch_id", BUCKET)
+            .join(touched, "capture_id", "left_semi")
+        )
         decoded = decoded_scan_pages(spark, pages)
         decisions = decide_captures(page_summaries(decoded)).checkpoint(eager=True)
         decisions.write.mode("overwrite").parquet(f"{target}/decisions/batch_id={batch_id}")
