@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedyard.functions.text import strip_ws
+from feedyard.functions.text import WHITESPACE_CLASS, strip_ws
 
 _DOTTED = r"^(0[1-9]|1[0-2])\.([0-9]{4})$"
 _DASHED = r"^([0-9]{4})-(0[1-9]|1[0-2])$"
@@ -31,16 +31,23 @@ def label_spelling(c: Column | str) -> Column:
     )
 
 
+# Either spelling with outer white space, in one pattern: groups 1-2 dotted (month, year),
+# groups 3-4 dashed (year, month). Unmatched groups expand to nothing in "$2$3-$1$4".
+_EITHER = rf"^{WHITESPACE_CLASS}*(?:(0[1-9]|1[0-2])\.([0-9]{{4}})|([0-9]{{4}})-(0[1-9]|1[0-2])){WHITESPACE_CLASS}*$"
+
+
 def period_month(c: Column | str) -> Column:
-    """First day of the month a label spells (stripped), NULL when it spells none."""
-    s = strip_ws(_col(c))
-    dotted = F.make_date(
-        F.regexp_extract(s, _DOTTED, 2).cast("int"), F.regexp_extract(s, _DOTTED, 1).cast("int"), F.lit(1)
-    )
-    dashed = F.make_date(
-        F.regexp_extract(s, _DASHED, 1).cast("int"), F.regexp_extract(s, _DASHED, 2).cast("int"), F.lit(1)
+    """First day of the month a label spells (outer white space ignored), NULL when it spells none.
+
+    One pattern covers both spellings, so a label costs one match and one
+    rewrite to ``YYYY-MM`` rather than a strip and a match per spelling.
+    """
+    col = _col(c)
+    year_month = F.regexp_replace(col, _EITHER, "$2$3-$1$4")
+    month = F.make_date(
+        F.substring(year_month, 1, 4).cast("int"), F.substring(year_month, 6, 2).cast("int"), F.lit(1)
     )
-    return F.when(s.rlike(_DOTTED), dotted).when(s.rlike(_DASHED), dashed)
+    return F.when(col.rlike(_EITHER), month)
 
 
 def dotted_label(month: Column | str) -> Column:

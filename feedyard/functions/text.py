@@ -23,6 +23,7 @@ WHITESPACE_CLASS = (
 # optional exponent. NaN, Infinity, hex floats and type suffixes do not match.
 DECIMAL_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DECIMAL_RE = rf"^{WHITESPACE_CLASS}*{DECIMAL_BODY}{WHITESPACE_CLASS}*$"
+_DECIMAL_BODY_RE = rf"^{WHITESPACE_CLASS}*({DECIMAL_BODY}){WHITESPACE_CLASS}*$"
 _STRIP_RE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
@@ -60,7 +61,8 @@ def decimal_or_null(c: Column | str, absent: str | None = None) -> Column:
     col = _col(c)
     if absent is not None:
         col = F.coalesce(col, F.lit(absent))
-    return F.when(is_decimal_text(col), strip_ws(col).try_cast("double"))
+    body = F.regexp_extract(col, _DECIMAL_BODY_RE, 1)
+    return F.when(body != "", body.try_cast("double"))
 
 
 def digits_or_null(c: Column | str) -> Column:
