@@ -159,6 +159,20 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("variants") >= 2)
 
 
+CUSTOMER_NAME_VARIANTS_SQL = f"""
+WITH pairs AS (
+  SELECT CCUSTOMER AS customer, TCUSTOMER AS raw_name FROM invoice_lines
+  UNION ALL SELECT CBP_INT_ID, TBP_INT_ID FROM order_lines),
+per_name AS (SELECT customer, raw_name, count(*) AS rows FROM pairs
+             WHERE customer <> '' AND raw_name <> '' GROUP BY customer, raw_name),
+named AS (SELECT *, lower(regexp_replace({q.strip('raw_name')}, '{q.WS}+', ' ', 'g')) AS normalized FROM per_name),
+per_code AS (SELECT customer, count(*) AS variants, count(DISTINCT normalized) AS normalized_names
+             FROM named GROUP BY customer HAVING count(*) >= 2)
+SELECT n.customer, raw_name, normalized, rows, variants, normalized_names
+FROM named n JOIN per_code c ON n.customer = c.customer
+"""
+
+
 def period_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw fiscal label of the sales feed and the sales history: spelling, padding and month."""
     feed = read_table(spark, folder, "invoice_lines").select(
@@ -178,6 +192,21 @@ def period_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PERIOD_LABEL_AUDIT_SQL = f"""
+WITH labels AS (
+  SELECT 'invoice_lines' AS source, CFISCALDDATES6F44DC8D81C7C41F AS label FROM invoice_lines
+  UNION ALL SELECT 'sales_history', FiscalMonthYear FROM sales_history),
+counts AS (SELECT source, label, count(*) AS rows FROM labels GROUP BY source, label)
+SELECT source, label, rows,
+       CASE WHEN regexp_matches({q.strip('label')}, '^(0[1-9]|1[0-2])\\.[0-9]{{4}}$') THEN 'dotted'
+            WHEN regexp_matches({q.strip('label')}, '^[0-9]{{4}}-(0[1-9]|1[0-2])$') THEN 'dashed'
+            ELSE 'other' END AS spelling,
+       label <> {q.strip('label')} AS padded,
+       {q.month('label')} AS month
+FROM counts
+"""
+
+
 def sales_source_query(spark: SparkSession, folder: str, as_of: dt.datetime = SALES_SOURCE_AS_OF) -> DataFrame:
     """The sales source's selection for an automatic run: posting bound, category and fiscal upper bound.
 
