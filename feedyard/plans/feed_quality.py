@@ -233,6 +233,20 @@ def declared_width_check(spark: SparkSession, folder: str) -> DataFrame:
     return over_width_values(mapped, feeds.SALES_DECLARED_WIDTHS)
 
 
+def _width_rows() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {c} AS value, CAST(length({c}) AS INT) AS length, {w} AS width FROM target"
+        for c, w in feeds.SALES_DECLARED_WIDTHS.items()
+    )
+
+
+DECLARED_WIDTH_CHECK_SQL = f"""
+WITH target AS ({q.sales_target_rows('TRUE')})
+SELECT "column", value, length, width, count(*) AS rows FROM ({_width_rows()})
+WHERE length > width GROUP BY "column", value, length, width
+"""
+
+
 def page_slice(spark: SparkSession, folder: str, skip: int = 1000, top: int = 500) -> DataFrame:
     """One deterministic page of the sales feed: ``top`` rows after ``skip`` in the order of all columns.
 
