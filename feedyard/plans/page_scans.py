@@ -12,8 +12,10 @@ far the scan reaches and whether it succeeds. Only chosen pages are parsed
 (``feedyard.sources.pages``), and the parsed pages are cut from the plan once
 so the summary and the entries do not parse twice.
 
-Every job partitions by ``capture_id``; a capture's page rows are a few
-integers each, so even a capture of millions of pages fits one task.
+Every job partitions by ``capture_id``. A capture's decision is a handful
+of aggregates over its page summaries plus joins back onto them; no job
+gathers a capture's pages into one row, so a capture of millions of pages
+costs no more memory per task than a small one.
 """
 
 from __future__ import annotations
@@ -91,42 +93,57 @@ def decide_captures(summaries: DataFrame) -> DataFrame:
         .when(F.col("status") != 200, F.lit(HTTP_ERROR))
         .when(F.col("kind") != FEED, F.col("kind"))
     )
-    pos = Window.partitionBy("capture_id").orderBy("k")
     pages = (
         summaries.withColumn("k", k)
         .withColumn("problem", problem)
-        .withColumn("short", F.col("n_entries") < F.col("top"))
-        .withColumn("gap_before", F.col("k") != F.row_number().over(pos) - 1)
-        .withColumn("expected_k", F.row_number().over(pos) - 1)
+        .withColumn("stops", F.col("problem").isNotNull() | (F.col("n_entries") < F.col("top")))
+        .select("capture_id", "feed", "top", "k", "problem", "stops", "n_entries", "n_rows")
     )
-    per_capture = pages.groupBy("capture_id").agg(
-        F.first("feed").alias("feed"),
-        F.max("top").alias("top"),
-        F.coalesce(F.min(F.when(F.col("gap_before"), F.col("expected_k"))), F.count(F.lit(1))).alias("first_missing"),
-        F.min(F.when(F.col("problem").isNotNull() | F.col("short"), F.col("k"))).alias("stop_k"),
-        F.collect_list(F.struct("k", "problem", "n_entries", "n_rows")).alias("pages"),
+    # Positions right after a present page that hold no page; the smallest is the first gap
+    # unless position 0 itself is missing.
+    present = pages.select("capture_id", "k")
+    gaps = (
+        present.select("capture_id", (F.col("k") + 1).alias("k"))
+        .join(present, ["capture_id", "k"], "left_anti")
+        .groupBy("capture_id")
+        .agg(F.min("k").alias("first_gap"))
     )
-    missing_first = F.col("stop_k").isNull() | (F.col("first_missing") < F.col("stop_k"))
-    stop_page = F.filter("pages", lambda p: p["k"] == F.col("stop_k"))[0]
-    outcome = F.when(missing_first, F.lit(MISSING_PAGE)).otherwise(F.coalesce(stop_page["problem"], F.lit(OK)))
-    last_k = F.when(missing_first, F.col("first_missing")).otherwise(F.col("stop_k"))
-    counted_to = F.when(F.col("outcome") == OK, F.col("last_k")).otherwise(F.col("last_k") - 1)
-    counted = F.filter("pages", lambda p: p["k"] <= F.col("counted_to"))
-    return (
-        per_capture.withColumn("outcome", outcome)
-        .withColumn("last_k", last_k)
-        .withColumn("counted_to", counted_to)
-        .select(
-            "capture_id",
-            "feed",
-            "top",
-            (F.col("last_k") + 1).alias("pages_read"),
-            F.aggregate(counted, F.lit(0).cast("long"), lambda acc, p: acc + p["n_entries"]).alias("entries"),
-            F.aggregate(counted, F.lit(0).cast("long"), lambda acc, p: acc + p["n_rows"]).alias("rows"),
-            "outcome",
-            F.when(F.col("outcome") != OK, F.col("last_k") * F.col("top")).alias("failed_skip"),
-            F.when(F.col("outcome") == OK, F.col("last_k") * F.col("top")).alias("last_ok_skip"),
+    per_capture = (
+        pages.groupBy("capture_id")
+        .agg(
+            F.first("feed").alias("feed"),
+            F.max("top").alias("top"),
+            F.min("k").alias("first_k"),
+            F.min(F.when(F.col("stops"), F.col("k"))).alias("stop_k"),
         )
+        .join(gaps, "capture_id")
+        .withColumn("first_missing", F.when(F.col("first_k") > 0, F.lit(0).cast("long")).otherwise(F.col("first_gap")))
+    )
+    stop_problem = pages.select("capture_id", F.col("k").alias("stop_k"), F.col("problem").alias("stop_problem"))
+    missing_first = F.col("stop_k").isNull() | (F.col("first_missing") < F.col("stop_k"))
+    decided = (
+        per_capture.join(stop_problem, ["capture_id", "stop_k"], "left")
+        .withColumn("outcome", F.when(missing_first, F.lit(MISSING_PAGE)).otherwise(F.coalesce("stop_problem", F.lit(OK))))
+        .withColumn("last_k", F.when(missing_first, F.col("first_missing")).otherwise(F.col("stop_k")))
+        .withColumn("counted_to", F.when(F.col("outcome") == OK, F.col("last_k")).otherwise(F.col("last_k") - 1))
+    )
+    # Entries and rows on the pages the scan counted: a join back onto the pages, summed per capture.
+    counted = (
+        pages.join(decided.select("capture_id", "counted_to"), "capture_id")
+        .where(F.col("k") <= F.col("counted_to"))
+        .groupBy("capture_id")
+        .agg(F.sum("n_entries").cast("long").alias("entries"), F.sum("n_rows").cast("long").alias("rows"))
+    )
+    return decided.join(counted, "capture_id", "left").select(
+        "capture_id",
+        "feed",
+        "top",
+        (F.col("last_k") + 1).alias("pages_read"),
+        F.coalesce("entries", F.lit(0).cast("long")).alias("entries"),
+        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
+        "outcome",
+        F.when(F.col("outcome") != OK, F.col("last_k") * F.col("top")).alias("failed_skip"),
+        F.when(F.col("outcome") == OK, F.col("last_k") * F.col("top")).alias("last_ok_skip"),
     )
 
 
