@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import feeds
@@ -147,16 +147,14 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_name = pairs.groupBy("customer", "raw_name").agg(F.count(F.lit(1)).alias("rows"))
     per_name = per_name.withColumn("normalized", normalized_name("raw_name"))
-    by_code = Window.partitionBy("customer")
-    out = per_name.select(
-        "customer",
-        "raw_name",
-        "normalized",
-        "rows",
-        F.count(F.lit(1)).over(by_code).alias("variants"),
-        F.size(F.collect_set("normalized").over(by_code)).cast("bigint").alias("normalized_names"),
+    per_code = (
+        per_name.groupBy("customer")
+        .agg(F.count(F.lit(1)).alias("variants"), F.countDistinct("normalized").alias("normalized_names"))
+        .where(F.col("variants") >= 2)
+    )
+    return per_name.join(per_code, "customer").select(
+        "customer", "raw_name", "normalized", "rows", "variants", "normalized_names"
     )
-    return out.where(F.col("variants") >= 2)
 
 
 CUSTOMER_NAME_VARIANTS_SQL = f"""

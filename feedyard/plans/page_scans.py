@@ -51,11 +51,12 @@ def latest_responses(pages: DataFrame) -> DataFrame:
     )
     ranked = Window.partitionBy("capture_id", "skip").orderBy("page_id")
     return (
-        latest.withColumn("variants", F.size(F.collect_set("response_hash").over(by_skip)))
+        latest.withColumn("lo", F.min("response_hash").over(by_skip))
+        .withColumn("hi", F.max("response_hash").over(by_skip))
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") == 1)
-        .withColumn("conflict", F.col("variants") > 1)
-        .drop("rank", "variants", "latest_at", "response_hash")
+        .withColumn("conflict", F.col("lo") != F.col("hi"))
+        .drop("rank", "lo", "hi", "latest_at", "response_hash")
     )
 
 
