@@ -11,12 +11,13 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.batches import text_slices, texts_of
+from feedyard.llm.batches import text_slices
 from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
 from feedyard.llm.training_sample import label_units, sample_texts
 from feedyard.llm.word_hashes import STEP, hash_words, mix, text_bytes, windows
@@ -87,35 +88,50 @@ def judge_quality(
     columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = [field.split()[0] for field in JUDGED.split(", ")]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            column = batch.column("text").fill_null("")
-            words, n_words = hash_words(*text_bytes(column))
-            repeated = _repeated_words(words, n_words)
-            symbols = pc.count_substring_regex(column, f"[{SYMBOLS}]").to_numpy()
-            texts = texts_of(batch, "text")
-            blanks = np.array([sum(map(text.count, BLANKS)) for text in texts], dtype=np.int64)
-            sizes = np.array([len(text) for text in texts], dtype=np.int64)
-            lines = [text.split("\n") for text in texts]
-            duplicates = [_duplicate_lines(found) for found in lines]
-            share = _content_share(shared.value, lines)
-            failed = (n_words < min_words) | (100 * repeated > max_repeated * n_words)
-            columns = [n_words, sizes - blanks, symbols, duplicates, repeated]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    *(pa.array(values, pa.int64()) for values in columns),
-                    pa.array(failed),
-                    pa.array(share),
-                    pa.array(~failed & (share >= min_content)),
-                ],
-                [field.split()[0] for field in JUDGED.split(", ")],
-            )
+            found = judge_texts(batch.column("text"), shared.value, min_words, max_repeated, min_content)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(found[name] for name in names[1:])], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, JUDGED)
 
 
+def is_worth_keeping(text: Column, model: ChainModel) -> Column:
+    """The verdict on a text column, to filter documents where they are."""
+
+    def keep(texts: pd.Series) -> pd.Series:
+        parts = [pa.array(texts[i : i + 500], pa.string()) for i in range(0, len(texts), 500)]
+        found = [judge_texts(part, model)["kept"].to_numpy(zero_copy_only=False) for part in parts]
+        return pd.Series(np.concatenate(found or [np.zeros(0, dtype=bool)]))
+
+    return F.pandas_udf(keep, "boolean")(text)
+
+
+def judge_texts(
+    texts: pa.Array, model: ChainModel, min_words: int = 10, max_repeated: int = 20, min_content: float = 0.4
+) -> dict[str, pa.Array]:
+    """The columns of JUDGED but doc_id for an Arrow column of texts."""
+    column = texts.fill_null("")
+    strings = column.to_pylist()
+    words, n_words = hash_words(*text_bytes(column))
+    repeated = _repeated_words(words, n_words)
+    blanks = np.array([sum(map(text.count, BLANKS)) for text in strings], dtype=np.int64)
+    lines = [text.split("\n") for text in strings]
+    share = _content_share(model, lines)
+    failed = (n_words < min_words) | (100 * repeated > max_repeated * n_words)
+    counts = {
+        "n_words": n_words,
+        "word_chars": np.array([len(text) for text in strings], dtype=np.int64) - blanks,
+        "n_symbols": pc.count_substring_regex(column, f"[{SYMBOLS}]").to_numpy(),
+        "n_dup_lines": [_duplicate_lines(found) for found in lines],
+        "n_repeat_words": repeated,
+    }
+    verdict = {"base_failed": failed, "content_share": share, "kept": ~failed & (share >= min_content)}
+    return {k: pa.array(v, pa.int64()) for k, v in counts.items()} | {k: pa.array(v) for k, v in verdict.items()}
+
+
 def _repeated_words(words: np.ndarray, n_words: np.ndarray, width: int = 5) -> np.ndarray:
     """Words of each text that stand in a run of width words found twice or more in it."""
     run, text, first = windows(words, n_words, width)

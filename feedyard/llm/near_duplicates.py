@@ -132,6 +132,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id count as one document, of which one row stays. Rows without doc_id stay.
+    """
+    kept = near_duplicates(docs, width, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    found = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return found.select(docs.columns).union(docs.where("doc_id IS NULL"))
+
+
 def verified_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join the truly alike documents of each candidate group.
 

@@ -30,6 +30,7 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.(?!$)|$)){
 #: Strings between white space that hold a digit or an at sign, neighbouring ones together.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 MIN_DIGITS = 6
+SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
 def _digits(found: Column) -> Column:
@@ -90,7 +91,7 @@ def format_spans(text: Column) -> Column:
     for rank, kind in enumerate(PATTERNS):
         valid = F.filter(_located(text, PATTERNS[kind]), lambda m: _is_valid(kind, m["found"]))
         rows = F.transform(valid, lambda m: F.struct(F.lit(rank).alias("kind"), m["start"], m["end"]))
-        none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
+        none = F.array().cast(SPANS)
         spans.append(F.when(F.contains(text, F.lit(NEEDS[kind])), rows).otherwise(none) if kind in NEEDS else rows)
     return F.concat(*spans)
 
@@ -127,10 +128,28 @@ def find_personal_data(docs: DataFrame, min_known: int = 5, reliability: float =
     found = found.withColumn("candidates", _candidates(F.col("text"), F.col("formats"))).drop("text").checkpoint()
     places = found.select("text_hash", F.inline("candidates")).distinct()
     more = _discovered(places, min_known, reliability)
-    spans = F.array_sort(F.concat("formats", F.coalesce("more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
+    spans = F.array_sort(F.concat("formats", F.coalesce("more", F.array().cast(SPANS))))
     return found.join(more, "text_hash", "left").select("doc_id", "text_hash", "formats", spans.alias("spans"))
 
 
+def redact_documents(docs: DataFrame, min_known: int = 5, reliability: float = 0.8) -> DataFrame:
+    """``docs`` with all personal data in text replaced by its kind; n_chars, if there, follows the text.
+
+    Finds what :func:`find_personal_data` finds. A null text stays null.
+    """
+    checkpoint_root(docs.sparkSession)
+    text, spans = F.col("text"), format_spans(F.col("text"))
+    places = docs.where("text IS NOT NULL").select(text, spans.alias("formats"))
+    places = places.select(F.xxhash64("text").alias("text_hash"), F.inline(_candidates(text, F.col("formats"))))
+    more = _discovered(places.distinct().checkpoint(), min_known, reliability)
+    found = docs.withColumn("text_hash", F.xxhash64("text")).join(more, "text_hash", "left")
+    clean = redact(text, F.concat(spans, F.coalesce("more", F.array().cast(SPANS))))
+    found = found.withColumn("text", clean)
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
+
+
 def _discovered(places: DataFrame, min_known: int, reliability: float) -> DataFrame:
     """Spans that reliable patterns add, gathered by text."""
     links = places.groupBy("lead", "value").agg(F.max("kind").alias("kind")).checkpoint()
@@ -170,5 +189,8 @@ def redact(text: Column, spans: Column) -> Column:
         return F.struct(F.greatest(done["end"], s["end"]).alias("end"), F.concat(done["text"], between, name).alias("text"))
 
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, start, replace, rest)).otherwise(text)
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(by_start, start, replace, finish)).otherwise(text)

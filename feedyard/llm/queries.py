@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import language, line_quality, near_duplicates, packing, piece_encoding, toxicity
+from feedyard.llm import (
+    archives,
+    fingerprints,
+    language,
+    line_quality,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    piece_encoding,
+    toxicity,
+)
 from feedyard.llm.training_sample import held_out
 from feedyard.sources.tables import read_table
 
@@ -23,6 +34,21 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they are."""
+    return fingerprints.fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A record for every page, as read back from the archives that all pages were written to."""
+    return archives.archive_and_read(read_table(spark, folder, "pages"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: sets of three-word shingles that are 85 % alike."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
@@ -33,6 +59,18 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return piece_encoding.encode_pieces(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("formats", lambda s: s["kind"] == rank)).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(personal_data.PATTERNS)
+    ]
+    base = F.sha2(personal_data.spans_text(F.col("formats")).cast("binary"), 256)
+    spans = personal_data.spans_text(F.col("spans"))
+    return found.select("doc_id", *counts, base.alias("base_sha256"), spans.alias("spans"))
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether it is worth keeping."""
     docs = read_table(spark, folder, "documents")

@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import text_slices, texts_of
@@ -113,6 +114,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, SCORED)
 
 
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The score of a text column, to filter documents where they are."""
+
+    def score(texts: pd.Series) -> pd.Series:
+        words = texts.fillna("").map(WORD.findall).tolist()
+        parts = [words[i : i + 500] for i in range(0, len(words), 500)]
+        return pd.Series(np.concatenate([model.scores(model.peaks(part)[1]) for part in parts] or [np.zeros(0)]))
+
+    return F.pandas_udf(score, "double")(text)
+
+
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     """Runs of neighbouring toxic words."""
     spans: list[dict[str, int]] = []
