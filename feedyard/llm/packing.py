@@ -27,10 +27,16 @@ from feedyard.llm.batches import text_slices, texts_of
 from feedyard.session import checkpoint_root
 
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-#: Parts that the tokenizer treats alike in any surroundings: words, a mark that ends one, anything else.
-PART = re.compile(rf"[{LATIN}]+(?![^ \t\n\r.,])|[.,](?![^ \t\n\r])|[^ \t\n\r]+")
-WORD_END = "</w>"
-MAX_KNOWN = 600_000
+MARKS = ".,;:!?*$%&#|"
+#: Parts that the tokenizer treats alike in any surroundings: words, marks that end one, anything else.
+PART = re.compile(rf"[{LATIN}]+(?![^ \t\n\r{MARKS}])|[{MARKS}]+(?![^ \t\n\r])|[^ \t\n\r]+")
+LATIN_WORD = re.compile(f"[{LATIN}]+")
+#: The letters that stand for bytes in byte-level vocabularies: printable ones for themselves, the rest
+#: from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
+#: Parts whose ids a worker keeps; the store starts anew when full.
+MAX_KNOWN = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task long, place long"
 
 
@@ -39,9 +45,7 @@ class WordEncoder:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -49,23 +53,21 @@ class WordEncoder:
             self.known = {}
         parts = [PART.findall(text) for text in texts]
         new = set(chain.from_iterable(parts)).difference(self.known)
-        self.known.update(self._encode_words([part for part in new if part.isalpha()]))
+        latin = [part for part in new if LATIN_WORD.fullmatch(part)]
+        self.known.update(zip(latin, map(self._encode_word, latin), strict=True))
         rest = list(new.difference(self.known))
         for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
         for text in parts:
             yield b"".join(map(self.known.__getitem__, text))
 
-    def _encode_words(self, words: list[str], at_once: int = 1000) -> Iterator[tuple[str, bytes]]:
-        """Encode many words as one text and cut the ids where a word ends; what doesn't fit is left out."""
-        groups = [words[i : i + at_once] for i in range(0, len(words), at_once)]
-        found = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, found, strict=True):
-            ids = np.array(encoding.ids, dtype="<u4")
-            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-            if len(ends) == len(group):
-                data = ids.tobytes()
-                yield from zip(group, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True)
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word of Latin letters, straight from the merges: it needs no other preparation."""
+        word = word.lower()
+        if word not in self.known:
+            found = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
+            self.known[word] = b"".join([self.id_bytes[token.id] for token in found])
+        return self.known[word]
 
 
 @lru_cache(maxsize=2)
@@ -78,8 +80,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     Returns a row per piece: doc_id, piece (from 0), start (the document's ids before it), length and
     the CRC-32 of its ids, and its task and its place among that task's pieces of the same length. A
-    null or empty text is the end id alone. The tokenizer file must drop white space and split words
-    from marks; it is read once on the driver.
+    null or empty text is the end id alone. The tokenizer file must hold byte-level merges that lower
+    case, drop white space and split words from marks; it is read once on the driver.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
