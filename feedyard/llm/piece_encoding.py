@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ from feedyard.llm.batches import text_slices, texts_of
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Parts whose pieces a worker keeps; the store starts anew when full.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 1_200_000
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -55,14 +57,16 @@ class PieceEncoder:
             mixed = crossed(f"[{LATIN}][^{LATIN}{SPACE}]|[^{LATIN}{SPACE}][{LATIN}]")
             run = f"[^{SPACE}\n]+" if mixed else f"(?:[{LATIN}]+|[^{LATIN}{SPACE}\n]+)"
             self.part = re.compile(f"\n|{SPACE}*{run}|{SPACE}+")
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.decimals = [str(i) for i in ids]
+        self.known: dict[str, bytes] = {}
 
     def merge(self, part: str) -> list[int]:
         """Ids of one part by the agenda of adjacent symbol pairs."""
         pieces, symbols = self.pieces, list(part)
-        after, before = [*range(1, len(symbols)), -1], [*range(-1, len(symbols) - 1)]
+        last = len(symbols) - 1
+        after, before = [*range(1, last + 1), -1], [*range(-1, last)]
         agenda = [
-            (pieces[pair][0], i, pair) for i in range(len(symbols) - 1) if (pair := symbols[i] + symbols[i + 1]) in pieces
+            (pieces[pair][0], i, pair) for i in range(last) if (pair := symbols[i] + symbols[i + 1]) in pieces
         ]
         heapq.heapify(agenda)
         while agenda:
@@ -77,7 +81,14 @@ class PieceEncoder:
             for one, two in ((before[left], left), (left, after[left])):
                 if one >= 0 and two >= 0 and (pair := symbols[one] + symbols[two]) in pieces:
                     heapq.heappush(agenda, (pieces[pair][0], one, pair))
-        ids: list[int] = []
+        try:
+            return [pieces[symbol][1] for symbol in symbols if symbol]
+        except KeyError:
+            return self._with_bytes(symbols)
+
+    def _with_bytes(self, symbols: list[str]) -> list[int]:
+        """Ids of symbols of which some are no piece."""
+        pieces, ids = self.pieces, []
         for symbol in filter(None, symbols):
             if symbol in pieces:
                 ids.append(pieces[symbol][1])
@@ -85,9 +96,9 @@ class PieceEncoder:
                 ids.extend(self.bytes[b] if self.bytes[b] != self.unknown else self.unknown for b in symbol.encode())
         return ids
 
-    def learn(self, parts: list[str]) -> None:
+    def learn(self, parts: set[str]) -> None:
         """Encode parts not met before and hold them against the library, which sees the same parts."""
-        new = list(dict.fromkeys(part for part in parts if part not in self.known))
+        new = list(parts.difference(self.known))
         ids = [self.merge(part) for part in new]
         # The library puts a space before each text, so a part without one is shown to it after a mark.
         shown = [part[1:] if part[0] == SPACE else self.lead + part for part in new]
@@ -95,17 +106,17 @@ class PieceEncoder:
         for part, own, seen in zip(new, ids, self.library.encode(shown, num_threads=1), strict=True):
             if own != (seen if part[0] == SPACE else seen[skip:]) and part != SPACE:
                 raise ValueError(f"the pieces of {part!r} differ from the sentencepiece library's")
-        self.known.update((part, (own, ",".join(map(str, own)))) for part, own in zip(new, ids, strict=True))
+        self.known.update((part, array("i", own).tobytes()) for part, own in zip(new, ids, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
         """Each text's ids, and the same as decimals joined by commas."""
         if len(self.known) > MAX_KNOWN:
             self.known = {}
         parts = [self.part.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        self.learn([part for text in parts for part in text])
+        self.learn(set(chain.from_iterable(parts)))
         for text in parts:
-            found = [self.known[part] for part in text]
-            yield list(chain.from_iterable(ids for ids, _ in found)), ",".join(name for _, name in found)
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, text)), dtype=np.int32).tolist()
+            yield ids, ",".join(map(self.decimals.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
