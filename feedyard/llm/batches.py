@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -28,3 +29,10 @@ def text_slices(
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The column's texts, null as the empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]
+
+
+def by_slices(texts: pd.Series, compute: Callable[[pa.Array], np.ndarray]) -> pd.Series:
+    """Apply compute to a series of texts in slices of about SLICE_BYTES, so that only one is taken apart at once."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    found = [compute(part.column("text")) for part in text_slices(iter([batch]), "text")]
+    return pd.Series(np.concatenate(found) if found else [])

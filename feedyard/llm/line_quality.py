@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.batches import text_slices
+from feedyard.llm.batches import by_slices, text_slices
 from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
 from feedyard.llm.training_sample import label_units, sample_texts
 from feedyard.llm.word_hashes import STEP, hash_words, mix, text_bytes, windows
@@ -102,9 +102,7 @@ def is_worth_keeping(text: Column, model: ChainModel) -> Column:
     """The verdict on a text column, to filter documents where they are."""
 
     def keep(texts: pd.Series) -> pd.Series:
-        parts = [pa.array(texts[i : i + 500], pa.string()) for i in range(0, len(texts), 500)]
-        found = [judge_texts(part, model)["kept"].to_numpy(zero_copy_only=False) for part in parts]
-        return pd.Series(np.concatenate(found or [np.zeros(0, dtype=bool)]))
+        return by_slices(texts, lambda part: judge_texts(part, model)["kept"].to_numpy(zero_copy_only=False))
 
     return F.pandas_udf(keep, "boolean")(text)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.batches import text_slices, texts_of
+from feedyard.llm.batches import by_slices, text_slices, texts_of
 from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
 from feedyard.llm.training_sample import label_units, sample_texts
 
@@ -118,9 +118,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The score of a text column, to filter documents where they are."""
 
     def score(texts: pd.Series) -> pd.Series:
-        words = texts.fillna("").map(WORD.findall).tolist()
-        parts = [words[i : i + 500] for i in range(0, len(words), 500)]
-        return pd.Series(np.concatenate([model.scores(model.peaks(part)[1]) for part in parts] or [np.zeros(0)]))
+        return by_slices(texts, lambda part: model.scores(model.peaks([WORD.findall(t or "") for t in part.to_pylist()])[1]))
 
     return F.pandas_udf(score, "double")(text)
 
