@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(
@@ -31,8 +31,11 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
-def by_slices(texts: pd.Series, compute: Callable[[pa.Array], np.ndarray]) -> pd.Series:
-    """Apply compute to a series of texts in slices of about SLICE_BYTES, so that only one is taken apart at once."""
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    found = [compute(part.column("text")) for part in text_slices(iter([batch]), "text")]
-    return pd.Series(np.concatenate(found) if found else [])
+def keep_rows(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text is wanted, with all columns; wanted gets a slice of the text column at a time."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            yield batch.filter(pa.array(wanted(batch.column("text"))))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -11,13 +11,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.batches import by_slices, text_slices
+from feedyard.llm.batches import keep_rows, text_slices
 from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
 from feedyard.llm.training_sample import label_units, sample_texts
 from feedyard.llm.word_hashes import STEP, hash_words, mix, text_bytes, windows
@@ -98,13 +97,10 @@ def judge_quality(
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, JUDGED)
 
 
-def is_worth_keeping(text: Column, model: ChainModel) -> Column:
-    """The verdict on a text column, to filter documents where they are."""
-
-    def keep(texts: pd.Series) -> pd.Series:
-        return by_slices(texts, lambda part: judge_texts(part, model)["kept"].to_numpy(zero_copy_only=False))
-
-    return F.pandas_udf(keep, "boolean")(text)
+def drop_poor(docs: DataFrame, model: ChainModel) -> DataFrame:
+    """``docs`` that :func:`judge_quality` keeps, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, lambda texts: judge_texts(texts, shared.value)["kept"].to_numpy(zero_copy_only=False))
 
 
 def judge_texts(

@@ -13,12 +13,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.batches import by_slices, text_slices, texts_of
+from feedyard.llm.batches import keep_rows, text_slices, texts_of
 from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
 from feedyard.llm.training_sample import label_units, sample_texts
 
@@ -114,13 +113,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, SCORED)
 
 
-def toxicity_of(text: Column, model: ToxicityModel) -> Column:
-    """The score of a text column, to filter documents where they are."""
+def drop_toxic(docs: DataFrame, model: ToxicityModel, below: float) -> DataFrame:
+    """``docs`` with a score below the given one; a null text counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: pd.Series) -> pd.Series:
-        return by_slices(texts, lambda part: model.scores(model.peaks([WORD.findall(t or "") for t in part.to_pylist()])[1]))
+    def wanted(texts: pa.Array) -> np.ndarray:
+        words = [WORD.findall(text or "") for text in texts.to_pylist()]
+        return shared.value.scores(shared.value.peaks(words)[1]) < below
 
-    return F.pandas_udf(score, "double")(text)
+    return keep_rows(docs, wanted)
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:

@@ -32,7 +32,7 @@ def _byte_values(lower: bool) -> np.ndarray:
     return mix(code + STEP) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64."""
     bases = (_BASE, pow(_BASE, -1, 1 << 64))
@@ -60,7 +60,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | begins[1:]
     ends = np.flatnonzero(stops) + 1
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_values(lower)[data] * power[: len(data)], out=total[1:])
     words = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
