@@ -121,7 +121,6 @@ ORDERS_CREATED = "CDOC_CREATED_DT"
 # Order measure fields (wire names).
 ORDERS_MEASURES = [f for f in ORDERS_SELECT if f.startswith("K")]
 ORDERS_DECLARED_WIDTHS = {"FiscalMonthYear": 10, "Customer": 20, "Sales Order": 20}
-ORDERS_CAP = 15000
 ORDERS_WINDOW_MONTHS = 7
 
 COST_SELECT = ["CMATERIAL", "TMATERIAL", "CPERMEST", "TPERMEST", "CSETOFBKS", "FCVALPCOMP"]
@@ -129,7 +128,6 @@ COST_OUTPUT = ["CMATERIAL", "TMATERIAL", "CPERMEST", "TPERMEST", "FCVALPCOMP"]
 COST_RENAME = {"CMATERIAL": "Material"}
 COST_CENTRE = "250"
 COST_BOOKS = "ZC01"
-COST_CAP = 18000
 
 LOGISTICS_SELECT = [
     "CRELEASE_STATUS", "TRELEASE_STATUS", "CBUSINEERENCEF1ACB9534604A4D9", "CRELEASERENCE79EA4F7FDF174CDF",
@@ -177,7 +175,6 @@ class FeedSpec:
     name: str
     select: list[str]
     page_size: int | None = None
-    cap: int | None = None
     field_map: dict[str, str] = field(default_factory=dict)
     defaults: dict[str, str] = field(default_factory=dict)
 
@@ -190,8 +187,8 @@ FEEDS = {
         field_map=SALES_FIELD_MAP,
         defaults={f: ("0" if f.startswith("K") else "") for f in SALES_SELECT},
     ),
-    "sales_orders": FeedSpec("sales_orders", ORDERS_SELECT, cap=ORDERS_CAP),
-    "product_cost": FeedSpec("product_cost", COST_SELECT, cap=COST_CAP),
+    "sales_orders": FeedSpec("sales_orders", ORDERS_SELECT),
+    "product_cost": FeedSpec("product_cost", COST_SELECT),
     "logistics_3pl": FeedSpec("logistics_3pl", LOGISTICS_SELECT, page_size=LOGISTICS_PAGE),
     "deliveries": FeedSpec("deliveries", DELIVERIES_SELECT, page_size=DELIVERIES_PAGE),
     "inventory": FeedSpec(

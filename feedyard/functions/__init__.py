@@ -16,6 +16,7 @@ from feedyard.functions.periods import (
     month_start_shift,
     period_month,
     respell_dotted,
+    wire_since,
     wire_timestamp,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "period_month",
     "respell_dotted",
     "strip_ws",
+    "wire_since",
     "wire_timestamp",
 ]

@@ -7,6 +7,8 @@ as text ``12.2025`` would sort after ``01.2026``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,18 @@ def month_start_shift(ts: Column | str, months_back: int) -> Column:
     return F.make_timestamp_ntz(F.year(start), F.month(start), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
+def wire_since(column: str, start: dt.datetime | dt.date | str) -> Column:
+    """Wire timestamp at or after ``start``; NULL or unreadable text fails.
+
+    Wire text has a fixed width and sorts by time, so the text itself is compared
+    too, which lets the scan skip older row groups.
+    """
+    text = start if isinstance(start, str) else start.isoformat()
+    start = dt.datetime.fromisoformat(text).replace(tzinfo=None, microsecond=0)
+    late = wire_timestamp(column) >= F.lit(start).cast("timestamp_ntz")
+    return (F.col(column) >= F.lit(start.strftime("%Y-%m-%dT%H:%M:%S"))) & F.coalesce(late, F.lit(False))
+
+
 def wire_timestamp(c: Column | str) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS`` as timestamp_ntz; other text or NULL gives NULL."""
     col = _col(c)

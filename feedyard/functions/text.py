@@ -68,4 +68,4 @@ def decimal_or_null(c: Column | str, absent: str | None = None) -> Column:
 def digits_or_null(c: Column | str) -> Column:
     """Parse a count that is all ASCII digits as bigint; anything else is NULL."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]{1,18}$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"\A[0-9]+\z"), col.try_cast("bigint"))

@@ -14,15 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard import feeds
-from feedyard.functions import decimal_or_null, or_empty, period_month, strip_ws, wire_timestamp
-
-
-def _ts(value: dt.datetime | dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+from feedyard.functions import decimal_or_null, or_empty, period_month, strip_ws, wire_since
 
 
 def category_kept(excluded: str = feeds.EXCLUDED_CATEGORY) -> Column:
@@ -32,7 +24,7 @@ def category_kept(excluded: str = feeds.EXCLUDED_CATEGORY) -> Column:
 
 def posted_since(start: dt.datetime | dt.date | str) -> Column:
     """Posting date at or after ``start``; NULL or unreadable dates fail."""
-    return F.coalesce(wire_timestamp(feeds.SALES_POSTING_DATE) >= _ts(start), F.lit(False))
+    return wire_since(feeds.SALES_POSTING_DATE, start)
 
 
 def fiscal_upto(month: dt.date) -> Column:

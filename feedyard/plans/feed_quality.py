@@ -185,7 +185,7 @@ def period_label_audit(spark: SparkSession, folder: str) -> DataFrame:
         "label",
         "rows",
         label_spelling("label").alias("spelling"),
-        (F.col("label") != strip_ws("label")).alias("padded"),
+        F.coalesce(F.col("label") != strip_ws("label"), F.lit(False)).alias("padded"),
         period_month("label").alias("month"),
     )
 
@@ -199,7 +199,7 @@ SELECT source, label, rows,
        CASE WHEN regexp_matches({q.strip('label')}, '^(0[1-9]|1[0-2])\\.[0-9]{{4}}$') THEN 'dotted'
             WHEN regexp_matches({q.strip('label')}, '^[0-9]{{4}}-(0[1-9]|1[0-2])$') THEN 'dashed'
             ELSE 'other' END AS spelling,
-       label <> {q.strip('label')} AS padded,
+       coalesce(label <> {q.strip('label')}, false) AS padded,
        {q.month('label')} AS month
 FROM counts
 """

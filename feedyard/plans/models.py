@@ -39,7 +39,10 @@ def sales_anomaly_flags(spark: SparkSession, folder: str, min_lines: int = 10, t
     stats = lines.groupBy("CPRODUCT").agg(
         F.count(F.lit(1)).alias("n"), F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("sd")
     ).where((F.col("n") >= min_lines) & (F.col("sd") > 0))
-    flagged = lines.join(stats, "CPRODUCT").where(F.abs(F.col("amount") - F.col("mean")) > threshold * F.col("sd"))
+    same = F.col("CPRODUCT").eqNullSafe(F.col("_product"))  # lines without a product are compared with each other
+    flagged = lines.join(stats.withColumnRenamed("CPRODUCT", "_product"), same).where(
+        F.abs(F.col("amount") - F.col("mean")) > threshold * F.col("sd")
+    )
     return flagged.select(
         F.col("CCINHUUID").alias("invoice"),
         F.col("CCUSTOMER").alias("customer"),
@@ -57,7 +60,7 @@ lines AS (SELECT * FROM net WHERE amount IS NOT NULL),
 stats AS (SELECT CPRODUCT, count(*) AS n, avg(amount) AS mean, stddev_pop(amount) AS sd
           FROM lines GROUP BY CPRODUCT HAVING count(*) >= 10 AND stddev_pop(amount) > 0)
 SELECT CCINHUUID AS invoice, CCUSTOMER AS customer, l.CPRODUCT AS product, amount, mean, sd, (amount - mean) / sd AS z
-FROM lines l JOIN stats s ON l.CPRODUCT = s.CPRODUCT
+FROM lines l JOIN stats s ON l.CPRODUCT IS NOT DISTINCT FROM s.CPRODUCT
 WHERE abs(amount - mean) > 3 * sd
 """
 
@@ -96,7 +99,7 @@ def _nearest(centres: list[list[float]]) -> F.Column:
     return best
 
 
-def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Four behaviour segments of customers by k-means on standardized spend, lines and product breadth.
 
     Spark ML's KMeans gives the starting centres; Lloyd rounds then run to a
@@ -109,7 +112,7 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int =
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = feats.withColumn("segment", _nearest(centres)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(*[F.avg(zc).alias(zc) for zc in _Z]).collect()
         by_segment = {r["segment"]: [r[zc] for zc in _Z] for r in means}
         centres = [by_segment.get(i, centres[i]) for i in range(len(centres))]
@@ -117,8 +120,6 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int =
         if moved.where(F.col("next") != F.col("segment")).isEmpty():
             break
         assigned = moved.drop("segment").withColumnRenamed("next", "segment")
-    else:
-        log.warning("segments still moving after %d rounds", max_rounds)
     return assigned.select("customer", F.col("segment").cast("int").alias("segment"), *_Z)
 
 
@@ -138,18 +139,18 @@ def code_links(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest code reachable from every code, by repeated min-label propagation over the links.
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Smallest code reachable from every code, by labels that spread and jump.
 
-    Each round every code takes the smallest label among its neighbours
-    (a join and a groupBy ``min`` that combines map-side); labels only fall,
-    and the loop stops when no label changes, after at most the graph's
-    diameter rounds. Lineage is cut each round.
+    A label is itself a code. Each round every code takes the smallest label
+    among its neighbours, hands it to the code that was its label, and then
+    takes that label's own label, so chains shorten quickly. Labels only fall,
+    and the loop stops when none changes. Lineage is cut each round.
     """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint(eager=True)
     labels = links.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "code").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         spread = (
             links.join(labels.withColumnRenamed("code", "b"), "b")
             .groupBy("a")
@@ -159,9 +160,11 @@ def connected_groups(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         joined = labels.join(spread, "code").checkpoint(eager=True)
         if joined.where(F.col("next") < F.col("label")).isEmpty():
             break
-        labels = joined.select("code", F.least("label", "next").alias("label")).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"groups not settled after {max_rounds} rounds")
+        handed = joined.select(F.col("label").alias("code"), "next").union(joined.select("code", "next"))
+        lower = handed.union(joined.select("code", "label")).groupBy("code").agg(F.min("next").alias("label"))
+        lower = lower.checkpoint(eager=True)
+        own = lower.select(F.col("code").alias("label"), F.col("label").alias("jump"))
+        labels = lower.join(own, "label").select("code", F.col("jump").alias("label")).checkpoint(eager=True)
     return labels
 
 

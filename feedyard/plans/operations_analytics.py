@@ -145,8 +145,8 @@ def carrier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 CARRIER_DAILY_LOAD_SQL = f"""
 SELECT coalesce(CID_TRANSPORTADORA_01, '') AS carrier, CAST({q.wire_ts('CID_FGUIA_01')} AS DATE) AS day,
        count(*) AS deliveries,
-       sum(CASE WHEN regexp_matches(CID_CAJAS_01, '^[0-9]{{1,18}}$') THEN CAST(CID_CAJAS_01 AS BIGINT) END) AS boxes,
-       sum(CASE WHEN regexp_matches(CID_HUACALES_01, '^[0-9]{{1,18}}$') THEN CAST(CID_HUACALES_01 AS BIGINT) END) AS crates,
+       sum(CASE WHEN regexp_matches(CID_CAJAS_01, '^[0-9]+$') THEN TRY_CAST(CID_CAJAS_01 AS BIGINT) END) AS boxes,
+       sum(CASE WHEN regexp_matches(CID_HUACALES_01, '^[0-9]+$') THEN TRY_CAST(CID_HUACALES_01 AS BIGINT) END) AS crates,
        count(DISTINCT CASE WHEN CID_PLACAS_01 <> '' THEN CID_PLACAS_01 END) AS vehicles
 FROM goods_deliveries WHERE {q.wire_ts('CID_FGUIA_01')} IS NOT NULL GROUP BY 1, 2
 """

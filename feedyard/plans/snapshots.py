@@ -9,14 +9,13 @@ in ``folder`` into a fresh target and return the snapshot read back.
 from __future__ import annotations
 
 import datetime as dt
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import feeds
 from feedyard.plans import sql_fragments as q
-from feedyard.functions import blank_to_null, decimal_or_null, or_empty, period_month, wire_timestamp
+from feedyard.functions import blank_to_null, decimal_or_null, or_empty, period_month, wire_since
 from feedyard.operators.scope import trailing_start
 from feedyard.session import new_work_dir
 from feedyard.sinks.snapshot import read_snapshot, replace_snapshot
@@ -25,10 +24,6 @@ from feedyard.sources.tables import read_table
 DEFAULT_AS_OF = dt.datetime(2026, 3, 15)
 
 
-def _since(column: str, start: dt.datetime):
-    return F.coalesce(wire_timestamp(column) >= F.lit(start).cast("timestamp_ntz"), F.lit(False))
-
-
 # ---- batch builders ----
 
 
@@ -47,7 +42,7 @@ def product_cost_batch(material_costs: DataFrame, centre: str = feeds.COST_CENTR
 def logistics_batch(releases: DataFrame, as_of: dt.datetime, type_code: str = feeds.LOGISTICS_TYPE_CODE) -> DataFrame:
     """Releases of one business type from the last six months (no upper bound)."""
     start = trailing_start(as_of, feeds.LOGISTICS_WINDOW_MONTHS)
-    rows = releases.where((F.col(feeds.LOGISTICS_BUSINESS_TYPE) == type_code) & _since(feeds.LOGISTICS_RELEASE_DATE, start))
+    rows = releases.where((F.col(feeds.LOGISTICS_BUSINESS_TYPE) == type_code) & wire_since(feeds.LOGISTICS_RELEASE_DATE, start))
     return rows.select(
         *[
             decimal_or_null(c).alias(c) if c == feeds.LOGISTICS_QTY else blank_to_null(c).alias(c)
@@ -59,7 +54,7 @@ def logistics_batch(releases: DataFrame, as_of: dt.datetime, type_code: str = fe
 def deliveries_batch(deliveries: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Deliveries invoiced since the start of last month, every field as sent (empty as NULL)."""
     start = trailing_start(as_of, feeds.DELIVERIES_WINDOW_MONTHS)
-    rows = deliveries.where(_since(feeds.DELIVERIES_INVOICE_DATE, start))
+    rows = deliveries.where(wire_since(feeds.DELIVERIES_INVOICE_DATE, start))
     return rows.select(*[blank_to_null(c).alias(c) for c in feeds.DELIVERIES_SELECT])
 
 
@@ -74,15 +69,14 @@ def inventory_batch(
     ).where(F.col("Inventario_Disponible") != 0)
 
 
-def orders_batch(order_lines: DataFrame, as_of: dt.datetime, cap: int | None = None) -> DataFrame:
+def orders_batch(order_lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Order items whose fiscal month and creation date both fall in the trailing seven months.
 
     Measures parse as decimal text; the declared text columns stay text; other
     text is as sent with empty as NULL; columns get their business names.
-    ``cap`` limits the rows as a capped live request would (off by default).
     """
     start = trailing_start(as_of, feeds.ORDERS_WINDOW_MONTHS)
-    cond = F.coalesce(period_month(feeds.SALES_PERIOD_FIELD) >= F.lit(start.date()), F.lit(False)) & _since(
+    cond = F.coalesce(period_month(feeds.SALES_PERIOD_FIELD) >= F.lit(start.date()), F.lit(False)) & wire_since(
         feeds.ORDERS_CREATED, start
     )
     rows = order_lines.where(cond)
@@ -90,11 +84,7 @@ def orders_batch(order_lines: DataFrame, as_of: dt.datetime, cap: int | None = N
     for c in feeds.ORDERS_SELECT:
         value = decimal_or_null(c) if c in feeds.ORDERS_MEASURES else blank_to_null(c)
         cols.append(value.alias(feeds.ORDERS_RENAME.get(c, c)))
-    out = rows.select(*cols)
-    if cap is not None:
-        warnings.warn(f"orders read is capped at {cap} rows; rows beyond the cap are not loaded", stacklevel=2)
-        out = out.limit(cap)
-    return out
+    return rows.select(*cols)
 
 
 # ---- loaders ----

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.sinks.staging import remove_staging, sibling_path, swap_into_place
+from feedyard.sinks.staging import path_exists, remove_staging, sibling_path, swap_into_place
 
 
 class WidthError(ValueError):
@@ -62,14 +62,15 @@ def replace_snapshot(
     A batch that fails to compute or write leaves the old snapshot untouched.
     The retired snapshot stays next to the target under a ``.retired-`` name
     for the operator's retention policy to prune. With ``skip_empty`` an empty
-    batch leaves the target untouched (returns 0).
+    batch leaves an existing target untouched; where there is none, it makes an
+    empty one with the batch's columns. Both return 0.
     """
     staged_path = sibling_path(target, "staging")
     batch.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     try:
         loaded = staged.count()
-        if loaded == 0 and skip_empty:
+        if loaded == 0 and skip_empty and path_exists(spark, target):
             remove_staging(spark, staged_path)
             return 0
         check_widths(staged, widths or {})

@@ -61,9 +61,12 @@ def swap_into_place(spark: SparkSession, staged_path: str, target: str) -> None:
     """
     new, fs = _fs(spark, staged_path)
     old, _ = _fs(spark, target)
+    retired = None
     if fs.exists(old):
         retired, _ = _fs(spark, sibling_path(target, "retired"))
         if not fs.rename(old, retired):
             raise OSError(f"could not move the current snapshot at {target} aside")
     if not fs.rename(new, old):
+        if retired is not None:
+            fs.rename(retired, old)
         raise OSError(f"could not move the staged snapshot into {target}")
