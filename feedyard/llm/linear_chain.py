@@ -21,7 +21,7 @@ Features = Callable[[str], list[str]]
 #: across a cut is ignored.
 MAX_CHAIN = 64
 #: Units whose scores a worker keeps; the store starts anew when full.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 300_000
 
 
 def chain_lengths(counts: Iterable[int], longest: int = MAX_CHAIN) -> np.ndarray:
@@ -97,7 +97,11 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) ->
     return labels
 
 
-@dataclass
+#: The model whose scores the worker keeps; those of models used before are let go.
+_IN_USE: list[ChainModel] = []
+
+
+@dataclass(eq=False)
 class ChainModel:
     """Labels, feature weights (a row per known feature) and transition weights."""
 
@@ -114,8 +118,10 @@ class ChainModel:
 
     def scores(self, units: Sequence[str]) -> np.ndarray:
         """A row of label scores per unit; features that training never saw count nothing."""
-        if len(self._known) > MAX_KNOWN:
-            self._known, self._scores = {}, []
+        if _IN_USE != [self] or len(self._known) > MAX_KNOWN:
+            for model in (*_IN_USE, self):
+                model._known, model._scores = {}, []
+            _IN_USE[:] = [self]
         known = self._known
         new = [unit for unit in dict.fromkeys(units) if unit not in known]
         if new:
