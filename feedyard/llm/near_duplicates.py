@@ -159,10 +159,10 @@ def verified_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, width:
     dealt = texts.withColumn("pair", F.explode(pairs)).select("doc_id", "text", "component", "pair.low", "pair.high")
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        values, counts = shingle_sets(*text_bytes(group.column("text").combine_chunks()), width)
+        slices = text_slices(iter(group.select(["text"]).to_batches()), "text")
+        sets = [shingle_sets(*text_bytes(part.column("text")), width) for part in slices]
         ids = group.column("doc_id").to_numpy()
-        a, b = spanning_links(values, counts, percent)
+        a, b = spanning_links(*map(np.concatenate, zip(*sets, strict=True)), percent)
         return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
 
     return dealt.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
@@ -185,15 +185,14 @@ def spanning_links(values: np.ndarray, sizes: np.ndarray, percent: int, columns:
         has[owner[part], codes[part] - start] = 1
         rows = np.flatnonzero(has.any(axis=1))
         common[np.ix_(rows, rows)] += has[rows] @ has[rows].T
-    union = sizes[:, None] + sizes - common
-    alike = 100 * common >= percent * union
     left, pairs = np.ones(n, dtype=bool), []
     for root in range(n):
         front = [root] if left[root] else []
         left[root] = False
         while front:
             at = front.pop()
-            near = np.flatnonzero(alike[at] & left)
+            both = common[at].astype(np.int64)
+            near = np.flatnonzero(left & (100 * both >= percent * (sizes[at] + sizes - both)))
             left[near] = False
             pairs.extend((at, other) for other in near)
             front.extend(near)
