@@ -18,6 +18,7 @@ from feedyard.plans import sql_fragments as q
 from feedyard.functions import blank_to_null, decimal_or_null, or_empty, period_month, wire_since
 from feedyard.operators.scope import trailing_start
 from feedyard.session import new_work_dir
+from feedyard.sinks.history import read_history
 from feedyard.sinks.snapshot import read_snapshot, replace_snapshot
 from feedyard.sources.tables import read_table
 
@@ -195,7 +196,9 @@ def refresh_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     seed_history(spark, read_table(spark, folder, "sales_history"), f"{root}/sales")
     targets = refresh_all(spark, folder, root)
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")
+        (read_history if name == "sales" else read_snapshot)(spark, path)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("target"), "rows")
         for name, path in targets.items()
     ]
     out = counts[0]

@@ -1,47 +1,45 @@
-"""Staging: materialise a batch once, in the shared checkpoint folder, before publishing.
-
-Staging fixes the batch (a guard, an audit and the publish all see the same
-rows, and the feed is read only once), moves every failure that computing it
-can raise ahead of the first change to a target, and lets a publish be
-retried from files rather than by re-reading the source.
-"""
+"""Files and folders on the cluster's file system: staged results, their removal and their publication."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-from feedyard.session import new_work_dir
-
-
-def stage(spark: SparkSession, batch: DataFrame, purpose: str, partition_by: str | None = None) -> tuple[str, DataFrame]:
-    """Write ``batch`` to a fresh staging folder and return the folder and the staged rows."""
-    path = new_work_dir(spark, purpose)
-    writer = batch.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    # The batch's own schema reads back an empty batch too (no files to infer from).
-    return path, spark.read.schema(batch.schema).parquet(path)
+from pyspark.sql import SparkSession
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created (never a target or an input)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _fs(spark, path)
     fs.delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _fs(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it does not exist."""
+    hadoop_path, fs = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def publish_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small new file whole: it appears at ``path`` by one rename. Fails if ``path`` exists."""
+    final, fs = _fs(spark, path)
+    folder, name = path.rsplit("/", 1)
+    draft, _ = _fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} has been published by another run, or cannot be written")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
