@@ -1,4 +1,4 @@
-"""Arrow batches cut so that a task holds only a few megabytes of text at once."""
+"""Arrow batches cut so that a task takes only a little text apart at once."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def text_slices(

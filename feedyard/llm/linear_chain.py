@@ -21,7 +21,7 @@ Features = Callable[[str], list[str]]
 #: across a cut is ignored.
 MAX_CHAIN = 64
 #: Units whose scores a worker keeps; the store starts anew when full.
-MAX_KNOWN = 100_000
+MAX_KNOWN = 300_000
 
 
 def chain_lengths(counts: Iterable[int], longest: int = MAX_CHAIN) -> np.ndarray:

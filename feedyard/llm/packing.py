@@ -89,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = _encoder(model.value), TaskContext.get().partitionId(), Counter()
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             rows = []
             for doc_id, ids in zip(
                 batch.column("doc_id").to_pylist(), encoder.encode(texts_of(batch, "text")), strict=True

@@ -137,7 +137,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             counts, names, decoded = [], [], []
             for ids, name in encoder.encode(texts_of(batch, "text")):
                 counts.append(len(ids))
