@@ -37,14 +37,14 @@ def line_features(line: str) -> list[str]:
         return ["blank"]
     size = len(line)
     symbols = sum(map(line.count, SYMBOLS))
-    upper = sum(map(str.isupper, line[:400]))
+    upper = sum(map(str.isupper, line))
     repeats = sum(a == b for a, b in zip(words, words[1:], strict=False))
     return [
         f"symbols {_step(symbols, n)}",
         f"bars {_step(line.count('|'), n)}",
         f"shouts {_step(line.count('!') + line.count('?'), n)}",
         f"digits {_step(sum(map(line.count, '0123456789')), size)}",
-        f"upper {_step(upper, min(size, 400))}",
+        f"upper {_step(upper, size)}",
         f"repeats {_step(repeats, n)}",
         f"distinct {_step(len(set(words)), n)}",
         f"words {min(n, 4) if n < 8 else 8}",

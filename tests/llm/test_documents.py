@@ -206,6 +206,14 @@ def test_chain_recursions_match_enumeration():
     assert np.isclose(log_total, total)
 
 
+def test_capitals_count_over_a_whole_line():
+    plain, loud = prose(1, 100).lower(), prose(2, 900).upper()
+    assert len(plain) > 400
+    assert "upper 0" in line_quality.line_features(plain)
+    assert "upper 3" in line_quality.line_features(f"{plain} {loud}")
+    assert "upper 1" in line_quality.line_features(f"{plain.upper()} {loud.lower()}")
+
+
 def test_toxicity_language_and_quality_learn_from_labels(spark, docs, empty):
     # "zorg" and "zorgling" are made-up insults.
     texts = [(i, prose(i, 30) + (" you zorgling, zorg" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
