@@ -29,6 +29,8 @@ NEEDS = {"email": "@", "phone": "+"}
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.(?!$)|$)){4}$"
 #: Strings between white space that hold a digit or an at sign, neighbouring ones together.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
+#: The last two words of a text, or all that it has.
+LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++(?=\s*+$)"
 MIN_DIGITS = 6
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 
@@ -97,20 +99,38 @@ def format_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, spans: Column) -> Column:
-    """Identifier-like strings: value, start, end, the two words before, and the kind of a span they touch."""
-    held = F.filter(
-        _located(text, CANDIDATE),
-        lambda m: m["found"].contains("@") | (F.length(_digits(m["found"])) >= MIN_DIGITS),
-    )
+    """Identifier-like strings: value, start, end, the two words before, and the kind of a span they touch.
+
+    Words with a digit or an at sign count as 0 among the words before, so that their values don't matter.
+    Only at the start of a text are there fewer than two, which makes patterns of their own.
+    """
+
+    def with_before(found: Column) -> Column:
+        def extend(m: Column, i: Column) -> Column:
+            # Each match is a word at least, so the text since the last but one has the two words.
+            last, older = F.get(found, i - 1), F.get(found, i - 2)
+            parts = (older["found"], last["gap"], last["found"], m["gap"])
+            before = F.concat(*(F.coalesce(part, F.lit("")) for part in parts))
+            return F.struct(m["found"], m["start"], m["end"], before.alias("before"))
+
+        return F.transform(found, extend)
+
+    # An array of one array names the matches, so that they are searched once.
+    located = F.get(F.transform(F.array(_located(text, CANDIDATE)), with_before), 0)
+    held = F.filter(located, lambda m: m["found"].contains("@") | (F.length(_digits(m["found"])) >= MIN_DIGITS))
 
     def describe(m: Column) -> Column:
         touching = F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
-        lead = F.lower(F.regexp_extract(F.substring(m["gap"], -60, 60), r"(\S+\s+\S+)\s*$", 1))
+        lead = F.regexp_replace(F.regexp_extract(m["before"], LAST_WORDS, 0), r"[^\s0-9@]*+[0-9@]\S*+", "0")
         return F.struct(
-            F.lower(m["found"]).alias("value"), m["start"], m["end"], lead.alias("lead"), F.get(touching, 0)["kind"].alias("kind")
+            F.lower(m["found"]).alias("value"),
+            m["start"],
+            m["end"],
+            F.lower(lead).alias("lead"),
+            F.get(touching, 0)["kind"].alias("kind"),
         )
 
-    return F.filter(F.transform(held, describe), lambda c: c["lead"] != "")
+    return F.transform(held, describe)
 
 
 def find_personal_data(docs: DataFrame, min_known: int = 5, reliability: float = 0.8) -> DataFrame:

@@ -149,6 +149,15 @@ def test_reliable_lead_words_find_other_identifiers(spark):
     assert row.formats == [] and [(s.kind, s.end) for s in row.spans] == [(3, len(texts[-1]))]
 
 
+def test_lead_words_reach_over_other_identifiers_and_the_start_of_a_text(spark):
+    # All of these addresses and numbers are made up for the test.
+    known = [f"tel: +49301234{i} fax: +49309876{i} or mail a{i}@b.example, phone: +49305555{i}" for i in range(100, 120)]
+    odd = ["tel: 0301234567 fax: 0301234568", "write to c@d.example, phone: 0301234569", "Total 1234567 fax: none"]
+    docs = spark.createDataFrame(list(enumerate(known + odd)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact_documents(docs).collect()}
+    assert [clean[i] for i in range(20, 23)] == ["tel: <phone> fax: <phone>", "write to <email>, phone: <phone>", odd[2]]
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://a.example/{i}", f"<p>{prose(i % 7, 50)}</p>") for i in range(40)] + [(99, None, None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
