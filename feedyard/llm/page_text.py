@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html as markup
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -33,7 +34,7 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr td th".split()
 )
 MAIN = {"article", "main"}
-#: Elements and names of elements that hold anything but the article.
+#: Elements that hold anything but the article, and names that elements with anything else often have.
 ASIDE = set("head nav footer aside form button select textarea dialog menu".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|menu|nav\w*|"
@@ -41,44 +42,53 @@ ASIDE_NAMES = re.compile(
     r"recommended|newsletter|subscribe|signup|login|search|contentinfo|complementary|navigation)(?=$|[\s_-]|\d)",
     re.I,
 )
+#: Elements whose names tell of the page, not of their own part in it.
+WHOLE = {"html", "body", *MAIN}
+#: Text in an element with such a name counts as this many times less of it.
+NAME_WEIGHT = 32
 #: Plain parts of an article, which stay even where a site repeats its articles.
 PLAIN = re.compile(r"(?:^|>)(?:article|main)(?:>(?:p|h[1-6]|ul|ol|li|dl|dt|dd|blockquote|pre|table|tbody|thead|tr|figure|figcaption|div|section|header))*$")
 
 
 @dataclass
 class Block:
-    """Text between two block borders: its style (elements with class names), and where it stands."""
+    """Text between two block borders: its style (elements with class names), and where it stands.
+
+    asides counts the elements around it whose names speak against an article.
+    """
 
     style: str
     text: str
     in_main: bool
     linked: int
+    asides: int
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks outside elements that are no content, in page order, with white space made single."""
     page = RAW.sub(" ", page)
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool]] = []
     blocks: list[Block] = []
     parts: list[str] = []
     hidden = links = linked = 0
-    main = 0
+    main = asides = 0
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join(markup.unescape("".join(parts)).split())
             if text:
-                style = ">".join(label for name, label, _ in stack if name not in INLINE)
-                blocks.append(Block(style, text, main > 0, linked))
+                style = ">".join(label for name, label, *_ in stack if name not in INLINE)
+                blocks.append(Block(style, text, main > 0, linked, asides))
         parts.clear()
         linked = 0
 
     def close(upto: int) -> None:
-        nonlocal hidden, links, main
+        nonlocal hidden, links, main, asides
         while len(stack) > upto:
-            name, _, aside = stack.pop()
+            name, _, aside, named = stack.pop()
             hidden -= aside
+            asides -= named
             links -= name == "a"
             main -= name in MAIN
 
@@ -107,9 +117,12 @@ def blocks_of(page: str) -> list[Block]:
                 if open_p >= 0 and stack[open_p][0] in ("p", name if name in ("li", "tr", "dt", "dd") else "p"):
                     close(open_p)
             names = " ".join(n.strip("\"'") for n in NAMES.findall(tag[3])) if "=" in tag[3] else ""
-            aside = name in ASIDE or name == "header" and not main or bool(names and ASIDE_NAMES.search(names))
-            stack.append((name, f"{name}.{'.'.join(sorted(names.split()))}" if names else name, aside))
+            named = name not in WHOLE and bool(names and ASIDE_NAMES.search(names))
+            # Inline elements have no node of their own, so their names decide at once.
+            aside = name in ASIDE or name == "header" and not main or named and name in INLINE
+            stack.append((name, f"{name}.{'.'.join(sorted(names.split()))}" if names else name, aside, named))
             hidden += aside
+            asides += named
             links += name == "a"
             main += name in MAIN
     if not hidden:
@@ -132,13 +145,20 @@ def _number(text: str) -> int:
 
 
 def main_text(url: str | None, page: str, removed: set[int]) -> str:
-    """Blocks of the article, or without one all blocks that are not mostly links, joined by two line ends."""
+    """Blocks of the article, or without one all blocks that are not mostly links, joined by two line ends.
+
+    Names such as sidebar lower the importance of what they enclose, so that it stays only where the page
+    has little else.
+    """
     blocks = [b for b in blocks_of(page) if PLAIN.search(b.style) or node_id(url, b.style) not in removed]
-    if any(b.in_main for b in blocks):
+    blocks = [b for b in blocks if b.in_main or 2 * b.linked <= len(b.text)]
+    if any(b.in_main and not b.asides for b in blocks):
         blocks = [b for b in blocks if b.in_main]
-    else:
-        blocks = [b for b in blocks if 2 * b.linked <= len(b.text)]
-    return "\n\n".join(b.text for b in blocks)
+    sizes: Counter[tuple[bool, int]] = Counter()
+    for b in blocks:
+        sizes[b.in_main, b.asides] += len(b.text)
+    in_main, asides = max(sizes, key=lambda place: sizes[place] / NAME_WEIGHT ** min(place[1], 99), default=(False, 0))
+    return "\n\n".join(b.text for b in blocks if b.in_main == in_main and b.asides <= asides)
 
 
 def unimportant_nodes(pages: DataFrame, min_pages: int = 10, importance: float = 0.3) -> DataFrame:

@@ -199,6 +199,16 @@ def test_page_text_leaves_out_all_but_the_article(spark):
         assert all(found[i] == f"Story {i} of the day" for i in range(2, 30))
 
 
+def test_names_of_page_and_wrappers_do_not_hide_the_article():
+    story, notes = prose(1, 60), "<div id=comments><article><p>Nice!</p></article></div>"
+    for page in (
+        f"<body class='has-sidebar'><article class='post comments-open'><p>{story}</p></article>{notes}",
+        f"<div class='has-sidebar'><article><p>{story}</p></article>{notes}</div><p>Mill Lane</p>",
+        f"<div class='has-sidebar'><div><p>{story}</p></div>{notes}</div>",
+    ):
+        assert page_text.main_text("http://x.example/", page, set()) == story
+
+
 def test_chain_recursions_match_enumeration():
     rng, lengths = np.random.default_rng(5), np.array([1, 4, 3])
     scores, transitions = rng.normal(size=(8, 2)), rng.normal(size=(2, 2))
