@@ -46,8 +46,6 @@ ASIDE_NAMES = re.compile(
 WHOLE = {"html", "body", *MAIN}
 #: Text in an element with such a name counts as this many times less of it.
 NAME_WEIGHT = 32
-#: Plain parts of an article, which stay even where a site repeats its articles.
-PLAIN = re.compile(r"(?:^|>)(?:article|main)(?:>(?:p|h[1-6]|ul|ol|li|dl|dt|dd|blockquote|pre|table|tbody|thead|tr|figure|figcaption|div|section|header))*$")
 
 
 @dataclass
@@ -140,6 +138,12 @@ def node_id(url: str | None, style: str) -> int:
     return _number(f"{host} {re.sub('[0-9]+', '0', style)}")
 
 
+def leaf_id(url: str | None, block: Block) -> int:
+    """The node of a block; in an article each text of a node is a leaf of its own."""
+    node = node_id(url, block.style)
+    return _number(f"{node} {block.text}") if block.in_main else node
+
+
 def _number(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
@@ -150,7 +154,7 @@ def main_text(url: str | None, page: str, removed: set[int]) -> str:
     Names such as sidebar lower the importance of what they enclose, so that it stays only where the page
     has little else.
     """
-    blocks = [b for b in blocks_of(page) if PLAIN.search(b.style) or node_id(url, b.style) not in removed]
+    blocks = [b for b in blocks_of(page) if leaf_id(url, b) not in removed]
     blocks = [b for b in blocks if b.in_main or 2 * b.linked <= len(b.text)]
     if any(b.in_main and not b.asides for b in blocks):
         blocks = [b for b in blocks if b.in_main]
@@ -165,7 +169,9 @@ def unimportant_nodes(pages: DataFrame, min_pages: int = 10, importance: float =
     """Nodes (node) of the sites' style trees whose content hardly varies over at least min_pages pages.
 
     The importance of a node is the entropy of its content over the pages that have it, divided by the
-    logarithm of their number. Plain parts of articles are always important.
+    logarithm of their number. In articles each text of a node is scored by itself, as a notice may stand
+    between paragraphs of the same style: its importance falls with the share of the site's articles that
+    have it. Articles with the same longest block count once, so that repeated ones are not taken for notices.
     """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,18 +179,35 @@ def unimportant_nodes(pages: DataFrame, min_pages: int = 10, importance: float =
             found = []
             for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 texts: dict[str, list[str]] = {}
-                for block in blocks_of(page or ""):
-                    if not PLAIN.search(block.style):
+                blocks = blocks_of(page or "")
+                article = _number(max((b.text for b in blocks if b.in_main), key=len, default=""))
+                leaves: set[tuple[int, int | None, int]] = set()
+                for block in blocks:
+                    if block.in_main:
+                        node = node_id(url, block.style)
+                        leaves |= {(node, None, article), (node, leaf_id(url, block), article)}
+                    else:
                         texts.setdefault(block.style, []).append(block.text)
-                found += [(node_id(url, style), _number("\n".join(text))) for style, text in texts.items()]
-            ids, contents = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(contents, pa.int64())], ["node", "content"])
-
-    counts = pages.select("url", "html").mapInArrow(nodes, "node long, content long").groupBy("node", "content").count()
+                found += [(node_id(url, style), _number("\n".join(text)), None) for style, text in texts.items()]
+                found += leaves
+            columns = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    names = ["node", "content", "article"]
+    found = pages.select("url", "html").mapInArrow(nodes, "node long, content long, article long")
+    found = found.groupBy(*names).count().checkpoint()
+    counts = found.where("article IS NULL")
     n, terms = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     # sum -(c/n) log(c/n) over contents is log(n) - sum(c log c) / n.
     entropy = counts.groupBy("node").agg(n.alias("n"), ((F.log(n) - terms / n) / F.log(n)).alias("importance"))
-    return entropy.where((F.col("n") >= min_pages) & (F.col("importance") < importance)).select("node")
+    nodes_gone = entropy.where((F.col("n") >= min_pages) & (F.col("importance") < importance)).select("node")
+    # A row without content counts the articles that have the node.
+    parts = found.where("article IS NOT NULL").groupBy("node", "content").agg(F.count("*").alias("articles"))
+    totals = parts.where("content IS NULL").select("node", F.col("articles").alias("n")).where(F.col("n") >= min_pages)
+    # Texts in fewer articles than this are important on any site.
+    often = parts.where(F.col("content").isNotNull() & (F.col("articles") >= min_pages ** (1 - importance)))
+    shared = often.join(totals, "node").where(1 - F.log("articles") / F.log("n") < importance)
+    return nodes_gone.union(shared.select("content"))
 
 
 def extract_main_text(pages: DataFrame, max_shared: int = 1_000_000) -> DataFrame:
@@ -221,7 +244,7 @@ def _with_removed(pages: DataFrame, removed: DataFrame) -> DataFrame:
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             rows = zip(*(batch.column(c).to_pylist() for c in ("key", "url", "html")), strict=True)
-            found = [(k, node) for k, url, page in rows for node in {node_id(url, b.style) for b in blocks_of(page or "")}]
+            found = [(k, node) for k, url, page in rows for node in {leaf_id(url, b) for b in blocks_of(page or "")}]
             keys, ids = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64())], ["key", "node"])
 

@@ -199,6 +199,17 @@ def test_page_text_leaves_out_all_but_the_article(spark):
         assert all(found[i] == f"Story {i} of the day" for i in range(2, 30))
 
 
+def test_notices_repeated_in_articles_go_and_repeated_articles_stay(spark):
+    def page(i):
+        return f"<article><h1>Day {i}</h1><p>{prose(i, 40)}</p><p>Subscribe to our letter</p><p>{prose(i + 99, 20)}</p></article>"
+
+    rows = [(i, f"http://z.example/{i}", page(min(i, 30))) for i in range(70)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in page_text.extract_main_text(pages).collect():
+        i = min(row.page_id, 30)
+        assert row.text == f"Day {i}\n\n{prose(i, 40)}\n\n{prose(i + 99, 20)}"
+
+
 def test_names_of_page_and_wrappers_do_not_hide_the_article():
     story, notes = prose(1, 60), "<div id=comments><article><p>Nice!</p></article></div>"
     for page in (
