@@ -1,7 +1,7 @@
 """The operators applied to whole tables, with production parameters.
 
-Every function takes (spark, folder), where the folder holds ``documents``, ``pages`` and ``labels`` as
-Parquet datasets, and returns one row per document, page or piece. Tokenizer files lie in the folder
+Every function takes (spark, folder), where the folder holds ``documents``, ``pages``, ``labels`` and
+``embeddings`` as Parquet datasets, and returns a row per document, page, piece or vector, or per finding. Tokenizer files lie in the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm import (
     archives,
+    centroids,
     fingerprints,
     language,
     line_quality,
@@ -22,12 +23,15 @@ from feedyard.llm import (
     page_text,
     personal_data,
     piece_encoding,
+    quality_model,
+    source_divergence,
     toxicity,
 )
 from feedyard.llm.training_sample import held_out
 from feedyard.sources.tables import read_table
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,3 +100,22 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out())))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "spans")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source of documents differ from those of the others in its language."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, around 16 centroids."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    evaluated = held_out(folds=5, fold=0)
+    scored = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels.where(~evaluated)))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", evaluated.alias("held_out"), "score", predicted)
