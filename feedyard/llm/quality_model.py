@@ -92,7 +92,7 @@ def text_features(texts: pa.Array) -> Rows:
 
 @dataclass
 class FactorisationMachine:
-    """An offset, a weight per feature, and a short vector per feature for the interactions."""
+    """An offset, a weight per feature, and for the interactions a row per factor with a value per feature."""
 
     offset: float
     weights: np.ndarray
@@ -101,13 +101,12 @@ class FactorisationMachine:
     def log_odds(self, rows: Rows) -> np.ndarray:
         if not len(rows.sizes):
             return np.zeros(0)
-        return self.offset + rows.sums(self.weights[rows.features] * rows.values) + self._interactions(rows)[0]
-
-    def _interactions(self, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Half of (sum of v x)^2 - sum of (v x)^2 for each row, the v x, and their sums."""
-        parts = self.factors[rows.features] * rows.values[:, None]
-        sums = rows.sums(parts)
-        return (sums**2 - rows.sums(parts**2)).sum(axis=1) / 2, parts, sums
+        total = self.offset + rows.sums(self.weights[rows.features] * rows.values)
+        for factor in self.factors:
+            # One factor at a time keeps what is in memory small.
+            parts = factor[rows.features] * rows.values
+            total += (rows.sums(parts) ** 2 - rows.sums(parts**2)) / 2
+        return total
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.log_odds(text_features(texts)), -30, 30)))
@@ -120,29 +119,29 @@ def train(
     n_features = WORD_BUCKETS + STEPS * N_STATISTICS
     used, local = np.unique(rows.features, return_inverse=True)
     rows = Rows(local, rows.values, rows.sizes)
-    start = np.random.default_rng(1).normal(0, 0.05, (len(used), n_factors))
     share = (targets.sum() + 1) / (len(targets) + 2)
+    start = np.random.default_rng(1).normal(0, 0.05, (n_factors, len(used)))
     model = FactorisationMachine(float(np.log(share / (1 - share))), np.zeros(len(used)), start)
     owner = rows.owners()
-    moments = [np.zeros_like(x) for x in (model.weights, model.weights, model.factors, model.factors)]
+    moments = np.zeros((2, 1 + n_factors, len(used)))
     for step in range(1, steps + 1 if len(targets) else 1):
-        pairs, parts, sums = model._interactions(rows)
-        linear = rows.sums(model.weights[rows.features] * rows.values)
-        gap = (1 / (1 + np.exp(-np.clip(model.offset + linear + pairs, -30, 30))) - targets) / len(targets)
+        gap = (1 / (1 + np.exp(-np.clip(model.log_odds(rows), -30, 30))) - targets) / len(targets)
         model.offset -= float(gap.sum())
-        slope = gap[owner] * rows.values
-        by_feature = [np.bincount(rows.features, slope, minlength=len(used)) + ridge * model.weights]
-        pulls = slope[:, None] * (sums[owner] - parts)
-        pulled = [np.bincount(rows.features, pulls[:, f], minlength=len(used)) for f in range(n_factors)]
-        by_feature.append(np.stack(pulled, axis=1) + ridge * model.factors)
-        for k, (value, grad) in enumerate(zip((model.weights, model.factors), by_feature, strict=True)):
-            first, second = moments[2 * k], moments[2 * k + 1]
-            first += 0.1 * (grad - first)
-            second += 0.01 * (grad**2 - second)
+        pull = gap[owner] * rows.values
+        for k, value in enumerate((model.weights, *model.factors)):
+            if k:
+                parts = value[rows.features] * rows.values
+                slope = np.bincount(rows.features, pull * (rows.sums(parts)[owner] - parts), minlength=len(used))
+            else:
+                slope = np.bincount(rows.features, pull, minlength=len(used))
+            slope += ridge * value
+            first, second = moments[:, k]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope**2 - second)
             value -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
     # Features that no sampled text has count nothing.
-    weights, factors = np.zeros(n_features), np.zeros((n_features, n_factors))
-    weights[used], factors[used] = model.weights, model.factors
+    weights, factors = np.zeros(n_features), np.zeros((n_factors, n_features))
+    weights[used], factors[:, used] = model.weights, model.factors
     return FactorisationMachine(model.offset, weights, factors)
 
 

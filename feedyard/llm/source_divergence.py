@@ -31,6 +31,8 @@ TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 SCALE_STEPS, SCALE_STEP = 3, 1000
 #: Different terms whose counts a task holds before it hands them on.
 MAX_HELD = 200_000
+#: Up to this many sources are sent to every task with their sizes; beyond, they are joined by language.
+MAX_SENT = 100_000
 COUNTED = "lang string, source string, term string, docs long, count long"
 PAIR_SUMS = "lang string, one int, other int, value long"
 
@@ -181,6 +183,8 @@ def _pairs(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """Part ``pair``: every other source of each source's language."""
     of_lang = F.sort_array(F.collect_list(F.struct("number", "source", "words")))
     langs = groups.groupBy("lang", "vocabulary").agg(of_lang.alias("sources"))
+    if groups.count() <= MAX_SENT:
+        langs = F.broadcast(langs)
     sources = F.col("sources.source")
     counts = F.transform(
         "counts", lambda c: F.struct((F.array_position(sources, c["source"]) - 1).cast("int").alias("source"), c["count"])

@@ -101,10 +101,10 @@ def test_clusters_match_a_plain_version(spark):
 def test_interactions_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(4)
     rows = quality_model.Rows(np.array([0, 2, 3, 1, 3]), rng.normal(size=5), np.array([3, 2]))
-    model = quality_model.FactorisationMachine(0.5, rng.normal(size=4), rng.normal(size=(4, 3)))
+    model = quality_model.FactorisationMachine(0.5, rng.normal(size=4), rng.normal(size=(3, 4)))
     for row, at in enumerate((range(3), range(3, 5))):
         f, x = rows.features, rows.values
-        pairs = sum(model.factors[f[i]] @ model.factors[f[j]] * x[i] * x[j] for i in at for j in at if i < j)
+        pairs = sum(model.factors[:, f[i]] @ model.factors[:, f[j]] * x[i] * x[j] for i in at for j in at if i < j)
         assert np.isclose(model.log_odds(rows)[row], 0.5 + sum(model.weights[f[i]] * x[i] for i in at) + pairs)
 
 
