@@ -124,8 +124,6 @@ ORDERS_DECLARED_WIDTHS = {"FiscalMonthYear": 10, "Customer": 20, "Sales Order":
 ORDERS_WINDOW_MONTHS = 7
 
 COST_SELECT = ["CMATERIAL", "TMATERIAL", "CPERMEST", "TPERMEST", "CSETOFBKS", "FCVALPCOMP"]
-COST_OUTPUT = ["CMATERIAL", "TMATERIAL", "CPERMEST", "TPERMEST", "FCVALPCOMP"]
-COST_RENAME = {"CMATERIAL": "Material"}
 COST_CENTRE = "250"
 COST_BOOKS = "ZC01"
 
@@ -140,7 +138,6 @@ LOGISTICS_PRODUCT = "CPRODUCERENCE961D56D7A61936A0"
 LOGISTICS_QTY = "KCREQUESERENCEE7C71585BF4BFCEE"
 LOGISTICS_TYPE_CODE = "114"
 LOGISTICS_WINDOW_MONTHS = 6
-LOGISTICS_PAGE = 5000
 
 DELIVERIES_SELECT = [
     "CID_TRANSPORTADORA_01", "CID_UBICACION_01", "CID_VERIFICACION_01", "CID_VEHICULO_01",
@@ -153,7 +150,6 @@ DELIVERIES_SELECT = [
 ]
 DELIVERIES_INVOICE_DATE = "CDOC_INV_DATE"
 DELIVERIES_WINDOW_MONTHS = 2
-DELIVERIES_PAGE = 5000
 
 INVENTORY_PRODUCT = "CPRODUCT_ID"
 INVENTORY_QTY = "KCZDF91AEE1AD2B1DE80EEC9B"
@@ -162,10 +158,9 @@ INVENTORY_CATEGORY_FIELD = "PAR_SEL_CATEGORY"
 INVENTORY_SITE = "250"
 INVENTORY_CATEGORY = "14"
 INVENTORY_PRODUCT_WIDTH = 40
-INVENTORY_PAGE = 50000
 
-SALES_PAGE = 10000
-SALES_AUTO_MONTHS = 2
+#: Rows that the service returns in one page of a feed, unless the feed has its own number.
+PAGE_SIZE = 5000
 
 
 @dataclass(frozen=True)
@@ -174,7 +169,7 @@ class FeedSpec:
 
     name: str
     select: list[str]
-    page_size: int | None = None
+    page_size: int = PAGE_SIZE
     field_map: dict[str, str] = field(default_factory=dict)
     defaults: dict[str, str] = field(default_factory=dict)
 
@@ -183,19 +178,27 @@ FEEDS = {
     "sales": FeedSpec(
         "sales",
         SALES_SELECT,
-        page_size=SALES_PAGE,
+        page_size=10_000,
         field_map=SALES_FIELD_MAP,
         defaults={f: ("0" if f.startswith("K") else "") for f in SALES_SELECT},
     ),
     "sales_orders": FeedSpec("sales_orders", ORDERS_SELECT),
     "product_cost": FeedSpec("product_cost", COST_SELECT),
-    "logistics_3pl": FeedSpec("logistics_3pl", LOGISTICS_SELECT, page_size=LOGISTICS_PAGE),
-    "deliveries": FeedSpec("deliveries", DELIVERIES_SELECT, page_size=DELIVERIES_PAGE),
+    "logistics_3pl": FeedSpec("logistics_3pl", LOGISTICS_SELECT),
+    "deliveries": FeedSpec("deliveries", DELIVERIES_SELECT),
     "inventory": FeedSpec(
         "inventory",
         [INVENTORY_PRODUCT, INVENTORY_QTY],
-        page_size=INVENTORY_PAGE,
+        page_size=50_000,
         field_map={INVENTORY_PRODUCT: "Product", INVENTORY_QTY: "Inventario_Disponible"},
         defaults={INVENTORY_PRODUCT: "", INVENTORY_QTY: "0"},
     ),
 }
+
+#: Feeds whose field types are found from their values, with the fields that are declared as text.
+INFERRED_FEEDS: dict[str, list[str]] = {
+    "sales_orders": ["CFISCALDDATES6F44DC8D81C7C41F", "CBP_INT_ID", "CDOC_ID"],
+    "product_cost": [],
+    "logistics_3pl": [],
+    "deliveries": [],
+}

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.text import WHITESPACE_CLASS, strip_ws
 
-_DOTTED = r"^(0[1-9]|1[0-2])\.([0-9]{4})$"
-_DASHED = r"^([0-9]{4})-(0[1-9]|1[0-2])$"
-_WIRE_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DOTTED = r"\A(0[1-9]|1[0-2])\.([0-9]{4})\z"
+_DASHED = r"\A([0-9]{4})-(0[1-9]|1[0-2])\z"
+_WIRE_TS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -39,7 +39,7 @@ DECODED_FIELDS = [
 ]
 
 
-def parse_page(body: str) -> tuple[str, int, list[tuple[int, list[str], list[str]]]]:
+def parse_page(body: str | bytes) -> tuple[str, int, list[tuple[int, list[str], list[str]]]]:
     """Parse one page body: its kind, entry count and the entries that hold properties.
 
     An entry's properties are its ``content/m:properties`` children by local
@@ -74,7 +74,7 @@ def parse_page(body: str) -> tuple[str, int, list[tuple[int, list[str], list[str
     return FEED, len(entries), out
 
 
-def _decode_batches(passthrough: list[str]):
+def _decode_batches(passthrough: list[str], with_entries: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows: dict[str, list] = {c: [] for c in passthrough}
@@ -82,8 +82,8 @@ def _decode_batches(passthrough: list[str]):
                 rows[c] = []
             meta = pdf[passthrough].to_dict("records")
             for rec, body in zip(meta, pdf["body"].tolist()):
-                kind, n_entries, entries = parse_page(body)
-                lines = [(None, None, None)] + entries
+                kind, n_entries, entries = (None, 0, []) if body is None else parse_page(body)
+                lines = [(None, None, None)] + (entries if with_entries else [])
                 for entry_no, keys, values in lines:
                     for c in passthrough:
                         rows[c].append(rec[c])
@@ -100,16 +100,16 @@ def _decode_batches(passthrough: list[str]):
     return run
 
 
-def decode_pages(pages: DataFrame, passthrough: list[str]) -> DataFrame:
+def decode_pages(pages: DataFrame, passthrough: list[str], with_entries: bool = True) -> DataFrame:
     """Parse the ``body`` of every page; ``passthrough`` columns are copied to each output row.
 
-    Output: the passthrough columns, ``kind``, ``n_entries``, ``n_rows``,
-    ``entry_no`` (NULL on the page's summary row) and ``properties``
-    (map of field to text, NULL on the summary row).
+    Output: the passthrough columns, ``kind`` (NULL for a NULL body), ``n_entries``, ``n_rows``,
+    ``entry_no`` (NULL on the page's summary row) and ``properties`` (map of field to text, NULL on
+    the summary row). Without entries there are summary rows only.
     """
     src = pages.select(*passthrough, "body")
     schema = StructType([f for f in src.schema.fields if f.name in passthrough] + DECODED_FIELDS)
-    decoded = src.mapInPandas(_decode_batches(passthrough), schema)
+    decoded = src.mapInPandas(_decode_batches(passthrough, with_entries), schema)
     return decoded.withColumn(
         "properties", F.when(F.col("entry_no").isNotNull(), F.map_from_arrays("keys", "values"))
     ).drop("keys", "values")

@@ -1,65 +1,57 @@
 """Ingest recorded feed pages as they land, publishing each capture's entries once its scan is decided.
 
-Every micro-batch of landed pages is first staged under its batch id, then
-the captures it touched are decided again over all their staged pages with
-the paged-scan rules of ``feedyard.plans.page_scans``. The decision and, for
-a successful capture, its entries are written under the same batch id; a
-failed capture's pages go to the quarantine folder of that batch. All three
-writes overwrite their batch folder, so a micro-batch rerun after a crash
-replaces what the interrupted attempt wrote, and the checkpoint marks the
+Every micro-batch parses its own pages, once, and stages them with a summary row for each page. It then
+decides the captures it touched again, over the summary rows of all their pages, with the paged-scan rules
+of ``feedyard.plans.page_scans``, and writes the decisions and the pages that successful scans reached.
+No earlier page is parsed or copied again. All writes overwrite the folder of their batch, so a micro-batch
+that runs again after a crash replaces what the interrupted attempt wrote, and the checkpoint marks the
 batch done only after the writes.
 
-The published result is the newest decision of every capture: a page that
-arrives late (a missing page, a newer copy) simply makes its capture be
-decided again. Staged pages are laid out by a hash bucket of ``capture_id``;
-a micro-batch lists the buckets it touched (at most ``BUCKETS`` numbers),
-lets partition pruning skip every other bucket, then keeps the touched
-captures with a semi join, so its work follows the batch, not the history.
+The published result follows the newest decision of every capture: a page that arrives late (a missing
+page, a newer copy) simply makes its capture be decided again. Staged pages are laid out by a hash bucket
+of ``capture_id``; a micro-batch lists the buckets it touched (at most ``BUCKETS`` numbers) and lets
+partition pruning skip every other bucket, so its work follows the batch, not the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.plans.page_scans import OK, decide_captures, decoded_scan_pages, scanned_entries
+from feedyard.plans.page_scans import OK, decide_captures, entries_of, latest_responses, parse_responses, scanned_responses
 from feedyard.sources.pages import page_summaries
 from feedyard.streaming.sales_streams import run_until_caught_up
 
-
 BUCKET = "capture_bucket"
 BUCKETS = 256
 
 
-def capture_bucket() -> F.Column:
+def capture_bucket() -> Column:
     """Hash bucket of a capture; staged pages are laid out by it so a batch reads only its buckets."""
     return F.pmod(F.xxhash64("capture_id"), F.lit(BUCKETS)).cast("int")
 
 
 def ingest_sink(target: str):
-    """foreachBatch function staging pages and re-deciding the captures they touch."""
+    """foreachBatch function that stages parsed pages and decides the captures they touch again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        staged = f"{target}/pages/batch_id={batch_id}"
-        batch.withColumn(BUCKET, capture_bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        this_batch = spark.read.parquet(staged)
-        buckets = [r[0] for r in this_batch.select(BUCKET).distinct().collect()]
-        touched = this_batch.select("capture_id").distinct()
-        pages = (
-            spark.read.parquet(f"{target}/pages")
-            .where(F.col(BUCKET).isin(buckets))
-            .drop("batch_id", BUCKET)
-            .join(touched, "capture_id", "left_semi")
-        )
-        decoded = decoded_scan_pages(spark, pages)
-        decisions = decide_captures(page_summaries(decoded)).checkpoint(eager=True)
-        decisions.write.mode("overwrite").parquet(f"{target}/decisions/batch_id={batch_id}")
-        scanned_entries(decoded, decisions).write.mode("overwrite").parquet(f"{target}/entries/batch_id={batch_id}")
-        failed = decisions.where(F.col("outcome") != OK).select("capture_id", "outcome")
-        pages.join(failed, "capture_id").write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+
+        def store(rows: DataFrame, name: str, *by: str) -> None:
+            rows.write.mode("overwrite").partitionBy(*by).parquet(f"{target}/{name}/batch_id={batch_id}")
+
+        store(batch.withColumn(BUCKET, capture_bucket()), "pages", BUCKET)
+        landed = spark.read.parquet(f"{target}/pages/batch_id={batch_id}")
+        store(parse_responses(landed, keep=(BUCKET,)), "parsed", BUCKET)
+        buckets = [row[0] for row in landed.select(BUCKET).distinct().collect()]
+        staged = spark.read.parquet(f"{target}/parsed").where(F.col(BUCKET).isin(buckets))
+        touched = landed.select("capture_id").distinct()
+        latest = latest_responses(page_summaries(staged).join(touched, "capture_id", "left_semi"))
+        store(decide_captures(latest), "decisions")
+        decisions = spark.read.parquet(f"{target}/decisions/batch_id={batch_id}")
+        store(scanned_responses(latest, decisions), "scanned")
 
     return write
 
@@ -79,11 +71,11 @@ def latest_decisions(spark: SparkSession, target: str) -> DataFrame:
 def ingested_entries(spark: SparkSession, target: str) -> DataFrame:
     """Entries of every capture whose newest decision succeeded, each entry once."""
     ok = latest_decisions(spark, target).where(F.col("outcome") == OK).select("capture_id", "batch_id")
-    entries = spark.read.parquet(f"{target}/entries")
-    return entries.join(ok, ["capture_id", "batch_id"]).select("capture_id", "feed", "skip", "entry_no", "properties")
+    scanned = spark.read.parquet(f"{target}/scanned").join(ok, ["capture_id", "batch_id"]).select("response")
+    return entries_of(spark.read.parquet(f"{target}/parsed"), scanned)
 
 
 def quarantined_pages(spark: SparkSession, target: str) -> DataFrame:
-    """Pages of every capture whose newest decision failed."""
-    failed = latest_decisions(spark, target).where(F.col("outcome") != OK).select("capture_id", "batch_id")
-    return spark.read.parquet(f"{target}/quarantine").join(failed, ["capture_id", "batch_id"])
+    """Pages of every capture whose newest decision failed, with its outcome."""
+    failed = latest_decisions(spark, target).where(F.col("outcome") != OK).select("capture_id", "outcome")
+    return spark.read.parquet(f"{target}/pages").drop("batch_id", BUCKET).join(failed, "capture_id")

@@ -13,6 +13,8 @@ import pytest
 
 from feedyard.plans import page_scans
 from feedyard.sources.pages import FEED, MALFORMED, NOT_A_FEED, parse_page
+from feedyard.streaming import page_ingest
+from feedyard.streaming.sales_streams import read_landing
 from tests.conftest import assert_same_rows
 
 NS = (
@@ -121,6 +123,9 @@ def _made_up_pages(folder: str) -> str:
         (13, 6, "sales", 2, 0, t0, 200, full),
         (14, 6, "sales", 2, 0, t0, 200, full),
         (15, 6, "sales", 2, 2, t0, 200, feed()),
+        # 7: pages off the grid of skips only
+        (16, 7, "sales", 2, 3, t0, 200, full),
+        (17, 7, "sales", 2, 5, t0, 200, short),
     ]
     cols = ["page_id", "capture_id", "feed", "top", "skip", "fetched_at", "status", "body"]
     df = pd.DataFrame(rows, columns=cols).astype({"status": "int32", "fetched_at": "datetime64[us]"})
@@ -162,6 +167,7 @@ def test_made_up_outcomes(spark, tmp_path):
         4: ("malformed", 1, 0, 0, 0),
         5: ("not_a_feed", 1, 0, 0, 0),
         6: ("ok", 2, 2, 2, None),
+        7: ("missing_page", 1, 0, 0, 0),
     }
 
 
@@ -220,7 +226,7 @@ def _infer(values: list[str]) -> str:
         return "boolean"
     if all(re.fullmatch(r"-?(0|[1-9][0-9]*)", v) and -(2**63) <= int(v) < 2**63 for v in filled):
         return "bigint"
-    if all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in filled):
+    if all(re.fullmatch(r"[+-]?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in filled):
         return "double"
     return "string"
 
@@ -236,3 +242,45 @@ def test_infer_feed_schema(spark, pages_dir):
     expected = [(f, k, _infer(vals), first) for (f, k), (vals, first) in seen.items()]
     got = page_scans.infer_feed_schema(spark, pages_dir).collect()
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_types_fit_whole_values(spark):
+    # Made-up values: a line end, white space and leading zeros make text.
+    values = {"A": ["7", "7\n"], "B": ["1", "-2"], "C": ["1.5", "2"], "D": ["007", ""], "E": ["true"], "F": ["", ""], "G": [" 1"]}
+    rows = [("f", 0, {k: v[i] for k, v in values.items() if i < len(v)}) for i in range(2)]
+    found = page_scans.infer_types(spark.createDataFrame(rows, "feed string, skip long, properties map<string,string>"))
+    types = {r.field: r.spark_type for r in found.collect()}
+    assert types == {"A": "string", "B": "bigint", "C": "double", "D": "string", "E": "boolean", "F": "string", "G": "string"}
+
+
+def test_typed_tables_hold_every_scanned_value(spark, pages_dir):
+    seen: dict[tuple[str, str], list[str]] = {}
+    for p, ents in _readable(pages_dir):
+        for _, keys, values in ents:
+            for k, v in zip(keys, values):
+                seen.setdefault((p.feed, k), []).append(v)
+    declared = {("sales_orders", k) for k in ("CFISCALDDATES6F44DC8D81C7C41F", "CBP_INT_ID", "CDOC_ID")}
+    parse = {"boolean": lambda v: v == "true", "bigint": int, "double": float, "string": str}
+    expected = []
+    for cid, name, skip, no, props in brute_force_scans(_pages(pages_dir))[1]:
+        for k, v in props.items() if name in page_scans.feeds.INFERRED_FEEDS else ():
+            kind = "string" if (name, k) in declared else _infer(seen[name, k])
+            if v != "":
+                expected.append((cid, name, skip, no, k, kind, *(parse[t](v) if t == kind else None for t in parse)))
+    assert_same_rows([tuple(r) for r in page_scans.typed_feed_tables(spark, pages_dir).collect()], expected)
+
+
+def test_stream_parses_each_page_once(spark, pages_dir, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "target")
+    landing.mkdir()
+    pages = pq.read_table(os.path.join(pages_dir, "feed_pages.parquet"))
+    for part in range(3):
+        pq.write_table(pages.take(list(range(part, pages.num_rows, 3))), landing / f"{part}.parquet")
+        rows = read_landing(spark, str(landing), spark.read.parquet(str(landing)).schema, files_per_batch=1)
+        page_ingest.stream_pages(rows, target, str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(f"{target}/parsed").where("entry_no IS NULL").count() == pages.num_rows
+    decisions, published = brute_force_scans(_pages(pages_dir))
+    assert_same_rows([tuple(r) for r in page_ingest.ingested_entries(spark, target).collect()], published)
+    failed = {d[0]: d[6] for d in decisions if d[6] != "ok"}
+    held = page_ingest.quarantined_pages(spark, target).select("capture_id", "outcome").distinct().collect()
+    assert {r.capture_id: r.outcome for r in held} == failed
