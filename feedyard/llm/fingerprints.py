@@ -20,8 +20,13 @@ LIKENESS_SEEDS = range(2)
 SHIFTS = range(31)
 TWO_COUNTS = 1 | 1 << 31
 LOW_31, LOW_32, LOW_62 = (1 << 31) - 1, (1 << 32) - 1, (1 << 62) - 1
-#: A phrase ends with its line, or after a word that ends in one of these letters or marks.
-PHRASE_END = r"\s*\n\s*|(?<=[ensNS.,;:!?|#*$%&<>]) "
+#: A phrase ends with its line, after a word that ends in one of these letters or marks or in a letter from
+#: Greek on, and, as some scripts have no spaces, after their marks and about every fifth of their letters. So
+#: the phrases of a line don't depend on other lines, and those of a passage hardly on what is around it.
+PHRASE_END = (
+    r"\n|(?<=[ensNS.,;:!?|#*$%&<>\u0370-\u2DFF]) "
+    r"|(?<=[\u0E31-\u0E35\u3001\u3002\u3057\u306A-\u3070\u30EB-\u30F3\u4E00-\u5000\uFF01-\uFF1F])(?!\n|\z)"
+)
 N_IDENTITY = 2 * len(IDENTITY_SEEDS)
 
 
@@ -107,7 +112,7 @@ def with_next(docs: DataFrame, spread: int = 8) -> DataFrame:
     ranges = spread * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
     shares = [i / ranges for i in range(ranges)]
-    cuts = sorted(set(docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()[0] or [0]))
+    cuts = sorted(set(docs.agg(F.percentile_approx(key, shares, 2 * ranges)).first()[0] or [0]))
     firsts = docs.groupBy(_range_of(key, cuts).alias("range")).agg(F.min(key).alias("first")).collect()
     firsts = sorted(row["first"] for row in firsts) or [0]
     at = _range_of(key, firsts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import text_slices, texts_of
-from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
+from feedyard.llm.linear_chain import ChainModel, train
 from feedyard.llm.training_sample import sample_texts
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -29,21 +29,14 @@ def word_features(word: str) -> list[str]:
     return [f"={word}", edged[:4], edged[-4:], *(edged[i : i + 3] for i in range(len(word)))]
 
 
-def fit_languages(docs: DataFrame, per_language: int = 300, max_words: int = 400) -> ChainModel:
-    """Learn from about per_language documents of each language (docs: doc_id, text, lang).
-
-    A long document adds at most max_words words from its middle, so that none outweighs the others.
-    """
+def fit_languages(docs: DataFrame, per_language: int = 300) -> ChainModel:
+    """Learn from about per_language whole documents of each language (docs: doc_id, text, lang)."""
     sample = sample_texts(docs, docs, "lang", per_language)
     labels = sorted({lang for _, lang in sample})
-    words = []
-    for text, _ in sample:
-        found = WORD.findall(text.lower())
-        start = max(0, (len(found) - max_words) // 2)
-        words.append(found[start : start + max_words])
-    sizes = [len(ws) for ws in words]
-    targets = np.repeat([labels.index(lang) for _, lang in sample], sizes).astype(np.int64)
-    return train([w for ws in words for w in ws], targets, chain_lengths(sizes), labels, word_features)
+    words = [WORD.findall(text.lower()) for text, _ in sample]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    targets = np.repeat(np.array([labels.index(lang) for _, lang in sample], dtype=np.int64), sizes)
+    return train([w for ws in words for w in ws], targets, sizes, labels, word_features)
 
 
 def predict_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
@@ -64,7 +57,7 @@ def predict_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             best, score = np.full(len(words), len(tagger.labels)), np.zeros(len(words))
             if full := np.flatnonzero(sizes).tolist():
-                marginals = tagger.marginals([w for ws in words for w in ws], chain_lengths(sizes))
+                marginals = tagger.marginals([w for ws in words for w in ws], sizes)
                 votes = np.add.reduceat(marginals, (np.cumsum(sizes) - sizes)[full], axis=0) / sizes[full, None]
                 best[full], score[full] = votes.argmax(axis=1), votes.max(axis=1)
             yield pa.RecordBatch.from_arrays(

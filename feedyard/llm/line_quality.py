@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import keep_rows, text_slices
-from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
+from feedyard.llm.linear_chain import ChainModel, train
 from feedyard.llm.training_sample import label_units, sample_texts
 from feedyard.llm.word_hashes import STEP, hash_words, mix, text_bytes, windows
 
@@ -69,7 +69,7 @@ def fit_lines(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> Chai
     return train(
         [line for i in use for line in lines[i]],
         np.concatenate([targets[i] for i in use]) if use else np.zeros(0, dtype=np.int64),
-        chain_lengths(len(lines[i]) for i in use),
+        np.array([len(lines[i]) for i in use], dtype=np.int64),
         [0, 1],
         line_features,
     )
@@ -151,7 +151,7 @@ def _duplicate_lines(lines: list[str]) -> int:
 def _content_share(model: ChainModel, lines: list[list[str]]) -> np.ndarray:
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     flat = [line for found in lines for line in found]
-    content = model.best_labels(flat, chain_lengths(sizes)) == 0
+    content = model.best_labels(flat, sizes) == 0
     length = np.fromiter(map(len, flat), np.float64, len(flat))
     starts = np.cumsum(sizes) - sizes
     total = np.add.reduceat(length, starts) if len(flat) else np.zeros(len(lines))

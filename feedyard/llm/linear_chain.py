@@ -9,7 +9,7 @@ position of every chain that is that long in a single array operation.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -17,26 +17,48 @@ import numpy as np
 
 Features = Callable[[str], list[str]]
 
-#: Longer chains are cut into pieces of this many units; nothing is left out, only the transition
-#: across a cut is ignored.
-MAX_CHAIN = 64
+#: The recursions take long chains in pieces of this many units, side by side. This sets their speed alone:
+#: what the rest of a chain says about a piece reaches it from both ends.
+PIECE = 64
 #: Units whose scores a worker keeps; the store starts anew when full.
 MAX_KNOWN = 300_000
 
 
-def chain_lengths(counts: Iterable[int], longest: int = MAX_CHAIN) -> np.ndarray:
-    """Lengths of the chains that sequences of these lengths are cut into."""
-    return np.array(
-        [n for count in counts for n in (*[longest] * (count // longest), count % longest) if n], dtype=np.int64
-    )
+def _layout(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences from the longest on, the start of each, and how many reach each position."""
+    order = np.argsort(-lengths, kind="stable")
+    reach = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
+    return order, starts[order], reach
 
 
-def _layout(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each chain, longest first, and how many chains reach each position."""
-    starts = np.cumsum(lengths) - lengths
-    order = np.argsort(-lengths, kind="stable")
-    alive = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
-    return starts[order], alive
+def _messages(
+    local: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: np.ndarray, step: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Label weights that reach the first unit of each piece from before it, and its last from after it.
+
+    counts has the number of pieces of each chain. A piece acts on such weights as one matrix, the product
+    of the matrices of its units, so only these products are passed along a chain.
+    """
+    ahead, back = np.ones((2, len(lengths), len(step)))
+    long = np.flatnonzero(np.repeat(counts > 1, counts))
+    order, first, reach = _layout(starts[long], lengths[long])
+    products = np.broadcast_to(np.eye(len(step)), (len(long), *step.shape)).copy()
+    for position, n in enumerate(reach):
+        moved = products[:n] @ step if position else products[:n]
+        moved = moved * local[first[:n] + position][:, None]
+        products[:n] = moved / moved.sum(axis=(1, 2), keepdims=True)
+    whole = np.empty((len(lengths), *step.shape))
+    whole[long[order]] = products
+    _, chains, reach = _layout(np.cumsum(counts) - counts, counts)
+    for k, n in enumerate(reach[1:]):
+        at = chains[:n] + k
+        passed = (ahead[at][:, None] @ whole[at])[:, 0]
+        ahead[at + 1] = passed / passed.sum(axis=1, keepdims=True) @ step
+    for k in range(len(reach) - 1, 0, -1):
+        at = chains[: reach[k]] + k
+        passed = (whole[at] @ back[at][:, :, None])[:, :, 0]
+        back[at - 1] = passed / passed.sum(axis=1, keepdims=True) @ step.T
+    return ahead, back
 
 
 def forward_backward(
@@ -44,44 +66,58 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Marginals of each unit, expected transition counts and the log of the partition function.
 
-    scores has a row per unit in chain order and a column per label.
+    scores has a row per unit in chain order and a column per label; lengths has the units of each chain.
     """
     top = scores.max(axis=1, keepdims=True) if len(scores) else scores
     local, step = np.exp(scores - top), np.exp(transitions)
+    counts = -(-lengths // PIECE)
+    sizes = np.full(counts.sum(), PIECE)
+    sizes[np.cumsum(counts)[counts > 0] - 1] = (lengths - (counts - 1) * PIECE)[counts > 0]
+    begins = np.cumsum(sizes) - sizes
+    ahead, behind = _messages(local, begins, sizes, counts, step)
+
     forward, marginal, pairs = np.empty_like(local), np.empty_like(local), np.zeros_like(step)
     log_total = float(top.sum())
-    starts, alive = _layout(lengths)
-    state = np.ones((len(starts), local.shape[1]))
-    for position, n in enumerate(alive):
+    order, starts, reach = _layout(begins, sizes)
+    state, behind = ahead[order], behind[order]
+    for position, n in enumerate(reach):
         at = starts[:n] + position
         state = (state[:n] @ step if position else state[:n]) * local[at]
         total = state.sum(axis=1, keepdims=True)
         state /= total
         forward[at] = state
         log_total += float(np.log(total).sum())
-    after = np.empty((0, local.shape[1]))
-    for position in range(len(alive) - 1, -1, -1):
-        n, ahead = alive[position], len(after)
+
+    def count_pairs(units: np.ndarray, after: np.ndarray) -> np.ndarray:
+        weight = (forward[units] * (after @ step.T)).sum(axis=1, keepdims=True)
+        return (forward[units] / weight).T @ after * step
+
+    after = np.empty((0, len(step)))
+    for position in range(len(reach) - 1, -1, -1):
+        n, further = reach[position], len(after)
         at = starts[:n] + position
-        back = np.ones((n, local.shape[1]))
-        if ahead:
-            back[:ahead] = after @ step.T
-            weight = (forward[at[:ahead]] * back[:ahead]).sum(axis=1, keepdims=True)
-            pairs += (forward[at[:ahead]] / weight).T @ after * step
+        back = behind[:n].copy()
+        if further:
+            back[:further] = after @ step.T
+            pairs += count_pairs(at[:further], after)
         joint = forward[at] * back
         marginal[at] = joint / joint.sum(axis=1, keepdims=True)
         after = back / back.sum(axis=1, keepdims=True) * local[at]
-    return marginal, pairs, log_total
+    # Transitions between two pieces of a chain.
+    inner = np.ones(len(sizes), dtype=bool)
+    inner[(np.cumsum(counts) - counts)[counts > 0]] = False
+    inner = inner[order]
+    return marginal, pairs + count_pairs(starts[inner] - 1, after[inner]), log_total
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best label of each unit; on a tie the label with the lower index."""
-    starts, alive = _layout(lengths)
+    _, starts, reach = _layout(np.cumsum(lengths) - lengths, lengths)
     labels = np.zeros(len(scores), dtype=np.int64)
     came_from = np.zeros(scores.shape, dtype=np.int64)
     best = np.zeros((len(starts), scores.shape[1]))
     last = np.zeros(len(starts), dtype=np.int64)
-    for position, n in enumerate(alive):
+    for position, n in enumerate(reach):
         at = starts[:n] + position
         if position:
             ways = best[:n, :, None] + transitions
@@ -89,8 +125,8 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) ->
             best[:n] = ways.max(axis=1)
         best[:n] += scores[at]
         last[:n] = best[:n].argmax(axis=1)
-    for position in range(len(alive) - 1, -1, -1):
-        n = alive[position]
+    for position in range(len(reach) - 1, -1, -1):
+        n = reach[position]
         at = starts[:n] + position
         labels[at] = last[:n]
         last[:n] = came_from[at, last[:n]]
@@ -187,7 +223,7 @@ def train(
         return np.stack(summed, axis=1)
 
     inside = np.ones(len(units), dtype=bool)
-    inside[np.cumsum(lengths) - lengths] = False
+    inside[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
     seen_pairs = np.zeros_like(transitions)
     np.add.at(seen_pairs, (targets[:-1][inside[1:]], targets[1:][inside[1:]]), 1)
     seen = by_unit(np.eye(n_labels)[targets])

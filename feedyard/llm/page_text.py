@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import blake2b
 from urllib.parse import urlsplit
 
@@ -23,7 +24,12 @@ from pyspark.sql import functions as F
 from feedyard.llm.batches import text_slices
 from feedyard.session import checkpoint_root
 
-RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: A self-closed svg is empty, and only raw text reaches to the page's end when nobody closes it.
+RAW = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<svg\b[^>]*/>"
+    r"|<(noscript|template|svg|object)\b[^>]*>.*?</\2\s*>",
+    re.I | re.S,
+)
 TAG = re.compile(
     r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']*+(?:"[^"]*"|'[^']*')?+)*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>"""
 )
@@ -35,24 +41,43 @@ INLINE = set(
 )
 MAIN = {"article", "main"}
 #: Elements that hold anything but the article, and names that elements with anything else often have.
-ASIDE = set("head nav footer aside form button select textarea dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|menu|nav\w*|"
-    r"breadcrumbs?|side-?bar|widgets?|footer|masthead|comments?|replies|respond|disqus|share|sharing|social|related|"
-    r"recommended|newsletter|subscribe|signup|login|search|contentinfo|complementary|navigation)(?=$|[\s_-]|\d)",
-    re.I,
+ASIDE = set("head nav footer aside button select textarea dialog menu".split())
+ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promos promotion banner banners cookie "
+    "cookies consent notice notices alert alerts popup modal menu menus nav navbar navigation breadcrumb breadcrumbs sidebar "
+    "widget widgets footer masthead comment comments replies respond disqus share sharing social related recommended "
+    "newsletter subscribe signup login search contentinfo complementary".split()
+)
+#: Words that such names are joined with, as in site-footer; any other word gives a name a meaning of its own.
+JOINED_NAMES = set(
+    "site page main global top bottom left right first last primary secondary side box bar bars list item items wrap wrapper "
+    "container section area block slot unit link links button buttons icons header content panel inner outer post article "
+    "story text label title group row col column overlay inline sticky fixed mobile desktop thread widget form".split()
 )
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 #: Elements whose names tell of the page, not of their own part in it.
 WHOLE = {"html", "body", *MAIN}
 #: Text in an element with such a name counts as this many times less of it.
 NAME_WEIGHT = 32
 
 
+@lru_cache(maxsize=10_000)
+def speaks_against(names: str) -> bool:
+    """Whether one of an element's class names, ids and roles, as a whole, belongs to no article."""
+    for name in names.split():
+        parts = {part.lower() for part in NAME_PARTS.findall(name)}
+        if not parts.isdisjoint(ASIDE_NAMES) and parts <= ASIDE_NAMES | JOINED_NAMES:
+            return True
+    return False
+
+
 @dataclass
 class Block:
     """Text between two block borders: its style (elements with class names), and where it stands.
 
-    asides counts the elements around it whose names speak against an article.
+    asides counts the forms and the elements around it whose names speak against an article; forms that hold
+    the whole article don't count. level is that of a heading, and 0 for other text.
     """
 
     style: str
@@ -60,12 +85,13 @@ class Block:
     in_main: bool
     linked: int
     asides: int
+    level: int
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks outside elements that are no content, in page order, with white space made single."""
     page = RAW.sub(" ", page)
-    stack: list[tuple[str, str, bool, bool]] = []
+    stack: list[tuple[str, str, bool, int]] = []
     blocks: list[Block] = []
     parts: list[str] = []
     hidden = links = linked = 0
@@ -77,7 +103,8 @@ def blocks_of(page: str) -> list[Block]:
             text = " ".join(markup.unescape("".join(parts)).split())
             if text:
                 style = ">".join(label for name, label, *_ in stack if name not in INLINE)
-                blocks.append(Block(style, text, main > 0, linked, asides))
+                level = max((HEADINGS.get(name, 0) for name, *_ in stack), default=0)
+                blocks.append(Block(style, text, main > 0, linked, asides, level))
         parts.clear()
         linked = 0
 
@@ -115,9 +142,11 @@ def blocks_of(page: str) -> list[Block]:
                 if open_p >= 0 and stack[open_p][0] in ("p", name if name in ("li", "tr", "dt", "dd") else "p"):
                     close(open_p)
             names = " ".join(n.strip("\"'") for n in NAMES.findall(tag[3])) if "=" in tag[3] else ""
-            named = name not in WHOLE and bool(names and ASIDE_NAMES.search(names))
+            named = int(name == "form" or name not in WHOLE and speaks_against(names))
             # Inline elements have no node of their own, so their names decide at once.
-            aside = name in ASIDE or name == "header" and not main or named and name in INLINE
+            aside = name in ASIDE or name == "header" and not main or named > 0 and name in INLINE
+            if name in MAIN and not main:
+                named = -sum(outer == "form" for outer, *_ in stack)
             stack.append((name, f"{name}.{'.'.join(sorted(names.split()))}" if names else name, aside, named))
             hidden += aside
             asides += named
@@ -154,8 +183,14 @@ def main_text(url: str | None, page: str, removed: set[int]) -> str:
     Names such as sidebar lower the importance of what they enclose, so that it stays only where the page
     has little else.
     """
-    blocks = [b for b in blocks_of(page) if leaf_id(url, b) not in removed]
-    blocks = [b for b in blocks if b.in_main or 2 * b.linked <= len(b.text)]
+    blocks: list[Block] = []
+    headed = 0
+    for b in reversed(blocks_of(page)):
+        # Many articles may share a heading: it goes only if nothing that stands under it stays.
+        if leaf_id(url, b) not in removed or b.in_main and 0 < b.level < headed:
+            blocks.append(b)
+            headed = b.level or 7
+    blocks = [b for b in reversed(blocks) if b.in_main or 2 * b.linked <= len(b.text)]
     if any(b.in_main and not b.asides for b in blocks):
         blocks = [b for b in blocks if b.in_main]
     sizes: Counter[tuple[bool, int]] = Counter()

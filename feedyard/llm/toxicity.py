@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import keep_rows, text_slices, texts_of
-from feedyard.llm.linear_chain import ChainModel, chain_lengths, train
+from feedyard.llm.linear_chain import ChainModel, train
 from feedyard.llm.training_sample import label_units, sample_texts
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -39,7 +39,7 @@ class ToxicityModel:
     def peaks(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The marginal of each word, and the log-odds of each document's most toxic word."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        toxic = self.tagger.marginals([w for ws in words for w in ws], chain_lengths(sizes))[:, 1]
+        toxic = self.tagger.marginals([w for ws in words for w in ws], sizes)[:, 1]
         top = np.full(len(words), 1e-6)
         if len(toxic):
             top[sizes > 0] = np.maximum.reduceat(toxic, (np.cumsum(sizes) - sizes)[sizes > 0])
@@ -64,7 +64,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 800) -> To
     tagger = train(
         [w for i in use for w in words[i]],
         np.concatenate([targets[i] for i in use]) if use else np.zeros(0, dtype=np.int64),
-        chain_lengths(len(words[i]) for i in use),
+        np.array([len(words[i]) for i in use], dtype=np.int64),
         [0, 1],
         word_features,
     )

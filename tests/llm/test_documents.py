@@ -62,6 +62,36 @@ def test_fingerprint_lanes_add_and_take_out(spark):
     assert tuple(found) == (True, True, True, False)
 
 
+def test_fingerprints_do_not_depend_on_the_order_of_lines(spark):
+    lines = ["x one, two", "  y two ", "", "\tz three; four", "", "最初の行です。次の文", "последняя строка", "ends in a space "]
+    orders = [lines, lines[::-1], sorted(lines), [*lines[3:], *lines[:3]]]
+    frame = spark.createDataFrame([(i, "\n".join(order)) for i, order in enumerate(orders)] + [(9, lines[0])], "i int, text string")
+    lanes = fingerprints.likeness_lanes(frame, "text", ["i", "text"]).select("i", F.concat(fingerprints.identity_lanes(F.col("text")), "lanes"))
+    found = dict(lanes.collect())
+    assert found[0] == found[1] == found[2] == found[3]
+    # Taking a paragraph out gives the fingerprint of the others.
+    fewer = spark.createDataFrame([(found[0], found[9])], "a array<long>, b array<long>")
+    rest = spark.createDataFrame([(0, "\n".join(lines[1:]))], "i int, text string")
+    rest = fingerprints.likeness_lanes(rest, "text", ["i", "text"]).select(F.concat(fingerprints.identity_lanes(F.col("text")), "lanes"))
+    assert fewer.select(fingerprints.delete(F.col("a"), F.col("b"))).first()[0] == rest.first()[0]
+
+
+def test_likeness_is_about_the_share_of_phrases_in_common(spark):
+    rng = random.Random(7)
+    # Made-up texts: words of the Latin alphabet, and lines of ideographs without any spaces.
+    latin = [" ".join("".join(rng.choices("abcdenorst", k=5)) for _ in range(400)) for _ in range(2)]
+    letters, weights = rng.sample([chr(i) for i in range(0x4E00, 0x9FA0)], 800), [1 / (k + 10) for k in range(800)]
+    ideographs = ["".join(rng.choices(letters, weights, k=4000)) for _ in range(2)]
+    for one, other in (latin, ideographs):
+        half = one[: len(one) // 2] + other[: len(one) // 2]
+        frame = spark.createDataFrame([(1, one), (2, half), (3, other)], "doc_id long, text string")
+        lanes = dict(fingerprints.likeness_lanes(frame, "text", ["doc_id", "text"]).select(
+            "doc_id", F.concat(fingerprints.identity_lanes(F.col("text")), "lanes")).collect())
+        pairs = spark.createDataFrame([(lanes[1], lanes[2], lanes[3])], "one array<long>, half array<long>, other array<long>")
+        near = pairs.select(*(fingerprints.likeness(F.col("one"), F.col(c)) for c in pairs.columns)).first()
+        assert near[0] == 1 and 0.3 < near[1] < 0.7 and near[2] < 0.35, near
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -220,6 +250,33 @@ def test_names_of_page_and_wrappers_do_not_hide_the_article():
         assert page_text.main_text("http://x.example/", page, set()) == story
 
 
+def test_page_text_keeps_articles_in_unusual_pages():
+    story = prose(1, 60)
+    for page in (
+        f'<article><p>First.</p><svg class="i"/><p>{story}</p><svg><title>x</title></svg></article>',
+        f"<article><p>First.</p><svg class=i><path d='M0'/></svg><p>{story}</p></article>",
+        f"<form id=page><nav>Menu</nav><select><option>One</select><article><p>First.<p>{story}<form>Mail</form></article></form>",
+        f"<form id=page><nav>Menu</nav><div><p>First.<p>{story}</div><button>Send</button></form>",
+        f"<article><p class='share-prices'>First.</p><p>{story}</p><div class='share-buttons'>Tell a friend</div></article>",
+        f"<article><p>First.</p><p>{story}</p><div class='cookieBanner'>We use them</div></article>",
+    ):
+        assert page_text.main_text("http://x.example/", page, set()) == f"First.\n\n{story}"
+    assert page_text.main_text("http://x.example/", f"<svg><p>{story}", set()) == story
+
+
+def test_shared_headings_stay_with_the_text_under_them(spark):
+    def page(i):
+        return (
+            f"<article><h1>Day {i}</h1><h2>Results</h2><p>{prose(i, 40)}</p><h2>Sources</h2><h3>Books</h3><p>Book {i}</p>"
+            "<h2>Write to us</h2><p>Our office is open all day</p></article>"
+        )
+
+    pages = spark.createDataFrame([(i, "http://w.example/", page(i)) for i in range(40)], "page_id long, url string, html string")
+    for row in page_text.extract_main_text(pages).collect():
+        i = row.page_id
+        assert row.text == f"Day {i}\n\nResults\n\n{prose(i, 40)}\n\nSources\n\nBooks\n\nBook {i}"
+
+
 def test_chain_recursions_match_enumeration():
     rng, lengths = np.random.default_rng(5), np.array([1, 4, 3])
     scores, transitions = rng.normal(size=(8, 2)), rng.normal(size=(2, 2))
@@ -236,6 +293,31 @@ def test_chain_recursions_match_enumeration():
     assert np.isclose(log_total, total)
 
 
+def test_long_chains_are_taken_whole():
+    rng, lengths = np.random.default_rng(8), np.array([300, 0, 64, 1, 129])
+    scores, transitions = rng.normal(size=(lengths.sum(), 3)), rng.normal(scale=3, size=(3, 3))
+    marginals, pairs, log_total = linear_chain.forward_backward(scores, lengths, transitions)
+    best = linear_chain.viterbi(scores, lengths, transitions)
+    start, total, expected = 0, 0.0, np.zeros((3, 3))
+    for n in lengths[lengths > 0]:
+        own = scores[start : start + n]
+        ahead, back, top = [own[0]], [np.zeros(3)], [own[0]]
+        for row in own[1:]:
+            ahead.append(np.logaddexp.reduce(ahead[-1][:, None] + transitions, axis=0) + row)
+            top.append((top[-1][:, None] + transitions).max(axis=0) + row)
+        for row in own[:0:-1]:
+            back.insert(0, np.logaddexp.reduce(transitions + row + back[0], axis=1))
+        weight = np.logaddexp.reduce(ahead[-1])
+        total += weight
+        assert np.allclose(marginals[start : start + n], np.exp(np.array(ahead) + back - weight))
+        for k in range(n - 1):
+            expected += np.exp(ahead[k][:, None] + transitions + own[k + 1] + back[k + 1] - weight)
+        labels = best[start : start + n]
+        assert np.isclose(top[-1].max(), own[range(n), labels].sum() + transitions[labels[:-1], labels[1:]].sum())
+        start += n
+    assert np.isclose(log_total, total) and np.allclose(pairs, expected)
+
+
 def test_capitals_count_over_a_whole_line():
     plain, loud = prose(1, 100).lower(), prose(2, 900).upper()
     assert len(plain) > 400
