@@ -11,6 +11,8 @@ Positions count code points and ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++(?=\s*+$)"
 MIN_DIGITS = 6
 SPANS = "array<struct<kind:int,start:int,end:int>>"
+#: Elements that an array grows by at most, one at a time, as each time copies it.
+BLOCK = 128
+#: Code points of the parts that a text is cut from, as a place in a long text is only found from its start.
+PART = 1000
 
 
 def _digits(found: Column) -> Column:
@@ -61,29 +67,59 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body applied to a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers from 0 up, by blocks, in time near its length."""
+
+    def append(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(merge(F.element_at(done, -1), value)))
+
+    def totals(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0).cast("long")), append)
+
+    def join(blocks: Column) -> Column:
+        lasts = totals(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return _let(lasts, lambda before: F.flatten(F.transform(blocks, lambda block, k: shift(block, F.get(before, k)))))
+
+    def shift(block: Column, before: Column) -> Column:
+        # Each block begins with the 0 it started from.
+        return F.transform(F.slice(block, F.lit(2), F.size(block) - 1), lambda total: merge(before, total))
+
+    def by_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+        return _let(F.transform(starts, lambda i: totals(F.slice(numbers, i, F.lit(BLOCK)))), join)
+
+    return _let(values, by_blocks)
+
+
+def _add(one: Column, other: Column) -> Column:
+    return one + other
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Matches of a pattern from left to right: found, start, end and the text before it since the last match."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    rows = F.zip_with(found, F.split(text, pattern), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
-    kind = "array<struct<found:string,start:int,end:int,gap:string>>"
-
-    def add(done: Column, row: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(row["gap"])
-        return F.concat(
-            done,
-            F.array(
-                F.struct(
-                    row["found"].alias("found"),
-                    start.cast("int").alias("start"),
-                    (start + F.length(row["found"])).cast("int").alias("end"),
-                    row["gap"].alias("gap"),
-                )
-            ),
+
+    def place(found: Column) -> Column:
+        rows = F.slice(F.arrays_zip(found.alias("found"), F.split(text, pattern).alias("gap")), F.lit(1), F.size(found))
+        return _let(rows, lambda rows: _let(running(F.transform(rows, size_of), _add), lambda ends: F.zip_with(rows, ends, describe)))
+
+    def size_of(row: Column) -> Column:
+        return (F.length(row["found"]) + F.length(row["gap"])).cast("long")
+
+    def describe(row: Column, end: Column) -> Column:
+        start = end - F.length(row["found"])
+        return F.struct(
+            row["found"].alias("found"), start.cast("int").alias("start"), end.cast("int").alias("end"), row["gap"].alias("gap")
         )
 
-    empty = F.array().cast(kind)
-    return F.when(F.size(found) == 0, empty).otherwise(
-        F.aggregate(F.filter(rows, lambda r: r["found"].isNotNull()), empty, add)
+    empty = F.array().cast("array<struct<found:string,start:int,end:int,gap:string>>")
+    return _let(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda found: F.when(F.size(found) == 0, empty).otherwise(place(found)),
     )
 
 
@@ -115,22 +151,41 @@ def _candidates(text: Column, spans: Column) -> Column:
 
         return F.transform(found, extend)
 
-    # An array of one array names the matches, so that they are searched once.
-    located = F.get(F.transform(F.array(_located(text, CANDIDATE)), with_before), 0)
+    located = _let(_located(text, CANDIDATE), with_before)
     held = F.filter(located, lambda m: m["found"].contains("@") | (F.length(_digits(m["found"])) >= MIN_DIGITS))
 
-    def describe(m: Column) -> Column:
-        touching = F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+    def describe(m: Column, kind: Column) -> Column:
         lead = F.regexp_replace(F.regexp_extract(m["before"], LAST_WORDS, 0), r"[^\s0-9@]*+[0-9@]\S*+", "0")
         return F.struct(
-            F.lower(m["found"]).alias("value"),
-            m["start"],
-            m["end"],
-            F.lower(lead).alias("lead"),
-            F.get(touching, 0)["kind"].alias("kind"),
+            F.lower(m["found"]).alias("value"), m["start"], m["end"], F.lower(lead).alias("lead"), kind.alias("kind")
         )
 
-    return F.transform(held, describe)
+    def describe_all(by_start: Column) -> Column:
+        kind = _let(_reach(by_start), lambda reach: F.transform(held, lambda m: describe(m, _kind_at(by_start, reach, m))))
+        return F.when(F.size(by_start) == 0, F.transform(held, lambda m: describe(m, F.lit(None).cast("int")))).otherwise(kind)
+
+    return _let(_by_start(spans), describe_all)
+
+
+def _by_start(spans: Column) -> Column:
+    return F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+
+def _reach(by_start: Column) -> Column:
+    """For each span the end that it or one before it reaches, with the kind of that one as the last digit."""
+    return running(F.transform(by_start, lambda s: s["end"].cast("long") * 10 + s["kind"]), F.greatest)
+
+
+def _kind_at(by_start: Column, reach: Column, m: Column) -> Column:
+    """The kind of a span that overlaps with the match, found by bisection; null if there is none."""
+    steps = F.sequence(F.floor(F.log2(F.size(by_start))).cast("int"), F.lit(0), F.lit(-1))
+
+    def move(at: Column, step: Column) -> Column:
+        ahead = at + F.call_function("shiftleft", F.lit(1), step)
+        return F.when(F.get(by_start, ahead - 1)["start"] < m["end"], ahead).otherwise(at)
+
+    last = F.aggregate(steps, F.lit(0), move)
+    return _let(F.get(reach, last - 1), lambda r: F.when(r / 10 >= m["start"] + 1, (r % 10).cast("int")))
 
 
 def find_personal_data(docs: DataFrame, min_known: int = 5, reliability: float = 0.8) -> DataFrame:
@@ -155,19 +210,23 @@ def find_personal_data(docs: DataFrame, min_known: int = 5, reliability: float =
 def redact_documents(docs: DataFrame, min_known: int = 5, reliability: float = 0.8) -> DataFrame:
     """``docs`` with all personal data in text replaced by its kind; n_chars, if there, follows the text.
 
-    Finds what :func:`find_personal_data` finds. A null text stays null.
+    Finds what :func:`find_personal_data` finds. A null text stays null, an empty table empty. Repeated rows
+    give a row each; other columns, of any name, stay as they are.
     """
     checkpoint_root(docs.sparkSession)
     text, spans = F.col("text"), format_spans(F.col("text"))
     places = docs.where("text IS NOT NULL").select(text, spans.alias("formats"))
-    places = places.select(F.xxhash64("text").alias("text_hash"), F.inline(_candidates(text, F.col("formats"))))
-    more = _discovered(places.distinct().checkpoint(), min_known, reliability)
-    found = docs.withColumn("text_hash", F.xxhash64("text")).join(more, "text_hash", "left")
-    clean = redact(text, F.concat(spans, F.coalesce("more", F.array().cast(SPANS))))
-    found = found.withColumn("text", clean)
+    # The hash is taken before candidates become rows, so once for a text.
+    places = places.select(F.xxhash64("text").alias("text_hash"), _candidates(text, F.col("formats")).alias("candidates"))
+    more = _discovered(places.select("text_hash", F.inline("candidates")).distinct().checkpoint(), min_known, reliability)
+    found = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")).join(more, "text_hash", "left")
+    old = F.col("doc")["text"]
+    clean = redact(old, F.concat(format_spans(old), F.coalesce("more", F.array().cast(SPANS))))
+    found = found.select("doc", clean.alias("clean"))
+    changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        changed["n_chars"] = F.char_length("clean").cast(docs.schema["n_chars"].dataType)
+    return found.select(*(changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def _discovered(places: DataFrame, min_known: int, reliability: float) -> DataFrame:
@@ -201,16 +260,23 @@ def spans_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans share the first's."""
     names = F.lit([f"<{kind}>" for kind in PATTERNS])
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def replace(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, F.greatest(s["start"] - done["end"], F.lit(0)))
-        name = F.when(s["start"] >= done["end"], F.get(names, s["kind"])).otherwise("")
-        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), F.concat(done["text"], between, name).alias("text"))
+    def cut(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PART).cast("int")
+        held = F.array_join(F.slice(parts, first + 1, F.ceil(end / PART).cast("int") - first), "")
+        return F.when(end > start, F.substring(held, start - first * PART + 1, end - start)).otherwise("")
+
+    def join(parts: Column, by_start: Column, reach: Column) -> Column:
+        def replace(s: Column, i: Column) -> Column:
+            done = F.coalesce(F.floor(F.get(reach, i - 1) / 10), F.lit(0)).cast("int")
+            return F.when(s["start"] < done, "").otherwise(F.concat(cut(parts, done, s["start"]), F.get(names, s["kind"])))
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+        rest = cut(parts, F.floor(F.element_at(reach, -1) / 10).cast("int"), F.length(text))
+        return F.concat(F.array_join(F.transform(by_start, replace), ""), rest)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
+    def clean(by_start: Column) -> Column:
+        parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+        found = _let(parts, lambda p: _let(_reach(by_start), lambda reach: join(p, by_start, reach)))
+        return F.when(F.size(by_start) > 0, found).otherwise(text)
 
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, start, replace, finish)).otherwise(text)
+    return _let(_by_start(spans), clean)

@@ -8,6 +8,7 @@ import io
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -171,6 +172,63 @@ def test_personal_data_spans_and_redaction(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def plain_spans(text):
+    """The fixed formats by their plain patterns, with positions from Python's own search."""
+
+    def luhn(digits):
+        twice = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(n - 9 if n > 9 else n for n in twice) % 10 == 0
+
+    def digits(found):
+        return re.sub("[^0-9]", "", found)
+
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    ]
+    return [(k, *m.span()) for k, (rule, valid) in enumerate(rules) for m in re.finditer(rule, text) if valid(m[0])]
+
+
+def plain_redaction(text, spans):
+    done, parts = 0, []
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= done:
+            parts += [text[done:start], f"<{list(personal_data.PATTERNS)[kind]}>"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def test_fixed_formats_match_their_plain_patterns(spark):
+    # Made-up strings that are near to addresses and numbers.
+    rng = random.Random(5)
+    bits = ["1", "4111111111111111", "255", "10.0.0.1", "+49", "a", "b.c", "@", "@x", ".", "-", " ", " ", "\n", "é", "(030)", "😀"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(300)]
+    texts += ["".join(rng.choices(bits, k=5000)), "😀 " * 700 + "mail a@b.example " + "é" * 2500]
+    # Columns whose names the search uses itself stay as they are.
+    docs = spark.createDataFrame([(i, text, i, "m", "d") for i, text in enumerate(texts)], "doc_id long, text string, text_hash int, more string, doc string")
+    found = personal_data.find_personal_data(docs, min_known=10**9).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert [tuple(s) for s in row.formats] == plain_spans(texts[row.doc_id]) == [tuple(s) for s in row.spans]
+    clean = personal_data.redact_documents(docs, min_known=10**9)
+    assert clean.columns == docs.columns
+    for row in clean.collect():
+        text = texts[row.doc_id]
+        assert tuple(row) == (row.doc_id, plain_redaction(text, plain_spans(text)), row.doc_id, "m", "d")
+
+
+def test_a_text_of_very_many_numbers_is_searched_in_seconds(spark):
+    # Made-up phone numbers.
+    numbers = [f"+4930{i}" for i in range(1_000_000, 1_100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(numbers))], "doc_id long, text string")
+    started = time.monotonic()
+    clean = personal_data.redact_documents(docs).first().text
+    assert clean == "\n".join(["<phone>"] * len(numbers))
+    assert time.monotonic() - started < 60
+
+
 def test_reliable_lead_words_find_other_identifiers(spark):
     # Made-up numbers; the last has no plus sign and is found by the words before it.
     texts = [f"{prose(i, 5)} my telephone: +4912345678{i}" for i in range(10, 30)] + ["well my telephone: 0301234567"]
