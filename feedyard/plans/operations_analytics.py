@@ -91,6 +91,34 @@ def delivery_lead_time_quantiles(spark: SparkSession, folder: str, accuracy: int
     )
 
 
+def promised_lead_time_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and promised number of days, how long deliveries take from guide to delivery."""
+    d = read_table(spark, folder, "goods_deliveries")
+    days = F.datediff(F.to_date(wire_timestamp("CID_FECHA_ENTREGA_01")), F.to_date(wire_timestamp("CID_FGUIA_01")))
+    promised = digits_or_null("CID_DIAS_ENTREGA_01").cast("int")
+    rows = d.select(or_empty(CARRIER).alias("carrier"), promised.alias("promised_days"), days.alias("days"))
+    agg = rows.where("promised_days IS NOT NULL AND days IS NOT NULL").groupBy("carrier", "promised_days").agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.col("days") <= F.col("promised_days")).alias("kept"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("longest_days"),
+    )
+    share = (F.col("kept") / F.col("deliveries")).alias("kept_share")
+    return agg.select("carrier", "promised_days", "deliveries", "kept", share, "mean_days", "longest_days")
+
+
+_LEAD_DAYS = (
+    f"date_diff('day', CAST({q.wire_ts('CID_FGUIA_01')} AS DATE), CAST({q.wire_ts('CID_FECHA_ENTREGA_01')} AS DATE))"
+)
+PROMISED_LEAD_TIME_CHECK_SQL = f"""
+WITH d AS (SELECT coalesce(CID_TRANSPORTADORA_01, '') AS carrier, CAST(CID_DIAS_ENTREGA_01 AS INT) AS promised, {_LEAD_DAYS} AS days
+           FROM goods_deliveries WHERE regexp_full_match(CID_DIAS_ENTREGA_01, '[0-9]+'))
+SELECT carrier, promised, count(*), count(*) FILTER (WHERE days <= promised),
+       count(*) FILTER (WHERE days <= promised) / count(*), avg(days), CAST(max(days) AS INT)
+FROM d WHERE days IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def delay_reasons_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Reasons for late deliveries per carrier, with their share and rank (ties share a rank)."""
     d = read_table(spark, folder, "goods_deliveries").where(F.col(COMPLIANCE) == "Late")

@@ -77,13 +77,13 @@ def sales_target_rows(where: str) -> str:
     )
 
 
-def period_reload(labels: list[str], where: str) -> str:
+def period_reload(labels: list[str], where: str, history: str = "sales_history") -> str:
     """History after replacing ``labels`` with the mapped rows matching ``where`` (nothing changes if none match)."""
     r = "(" + ", ".join(f"'{x}'" for x in labels) + ")"
     batch = sales_target_rows(where)
     return (
         f"WITH b AS ({batch}) "
-        f"SELECT * FROM sales_history WHERE (SELECT count(*) FROM b) = 0 OR FiscalMonthYear IS NULL "
+        f"SELECT * FROM {history} WHERE (SELECT count(*) FROM b) = 0 OR FiscalMonthYear IS NULL "
         f"OR FiscalMonthYear NOT IN {r} UNION ALL SELECT * FROM b"
     )
 

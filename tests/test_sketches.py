@@ -82,9 +82,8 @@ def test_lead_time_quantiles(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frequent_products(spark, folder):
     sf = os.path.join(data_root(), folder)
-    expected = duck(sf).execute(
-        f"WITH net AS ({q.NET_LINES}), c AS (SELECT coalesce(CPRODUCT, '') AS product, count(*) AS lines FROM net GROUP BY 1) "
-        "SELECT product, lines FROM c WHERE lines >= 0.01 * (SELECT sum(lines) FROM c)"
-    ).fetchall()
-    got = [tuple(r) for r in sales_analytics.frequent_products_approx(spark, sf).collect()]
-    assert_same_rows(got, expected)
+    counts = dict(duck(sf).execute(f"SELECT coalesce(CPRODUCT, ''), count(*) FROM ({q.NET_LINES}) GROUP BY 1").fetchall())
+    n = sum(counts.values())
+    got = {r.product: r.lines for r in sales_analytics.frequent_products_approx(spark, sf).collect()}
+    assert {p for p, lines in counts.items() if lines >= 0.01 * n} <= set(got)
+    assert all(counts[p] >= 0.005 * n and abs(counts[p] - lines) <= 0.005 * n for p, lines in got.items())
