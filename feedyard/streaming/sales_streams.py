@@ -17,22 +17,28 @@ it again from the checkpoint neither loses nor doubles a line.
 
 Update-mode sinks write each micro-batch's changed keys to
 ``<target>/updates/batch_id=<n>``; the current result is the newest version
-of every key. State keys (months, countries, invoices) are spread by hash over
-the shuffle partitions; large deployments should pick the RocksDB state store
-provider so state lives off-heap.
+of every key. Every ``MERGE_EVERY`` micro-batches the versions so far are merged
+to the newest ones in ``<target>/merged/upto=<n>``, and readers take the newest
+merge and the updates after it, so what is read grows with the number of keys,
+not with that of micro-batches. State keys (months, countries, invoices) are
+spread by hash over the shuffle partitions; large deployments should pick the
+RocksDB state store provider so state lives off-heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedyard.functions import or_empty, wire_timestamp
 from feedyard.operators.sales import net_lines
+from feedyard.sinks.staging import file_names
+
+#: Micro-batches between two merges of the written versions.
+MERGE_EVERY = 20
 
 
 def read_landing(
@@ -53,20 +59,39 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def versioned_sink(target: str) -> Callable[[DataFrame, int], None]:
+def versioned_sink(target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink writing a micro-batch's changed keys under its batch id (a rerun overwrites)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            newest = latest_versions(batch.sparkSession, target, keys, before=batch_id + 1)
+            newest.write.mode("overwrite").parquet(f"{target}/merged/upto={batch_id}")
 
     return write
 
 
-def latest_versions(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The newest written version of every key of a versioned sink."""
-    updates = spark.read.parquet(f"{target}/updates")
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_v", F.row_number().over(newest)).where("_v = 1").drop("_v", "batch_id")
+def _numbers(spark: SparkSession, folder: str, prefix: str, complete: bool = False) -> list[int]:
+    """Numbers of the folders named prefix=number; complete leaves out those whose write has not finished."""
+    numbers = [int(name.removeprefix(prefix)) for name in file_names(spark, folder) if name.startswith(prefix)]
+    return [n for n in numbers if not complete or "_SUCCESS" in file_names(spark, f"{folder}/{prefix}{n}")]
+
+
+def latest_versions(spark: SparkSession, target: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The newest written version of every key of a versioned sink, or the newest before a micro-batch."""
+    batches = [n for n in _numbers(spark, f"{target}/updates", "batch_id=") if before is None or n < before]
+    # A merge of the micro-batch that is running may be left over from a stopped run.
+    merged = max((n for n in _numbers(spark, f"{target}/merged", "upto=", complete=True) if n < max(batches)), default=-1)
+    updates = spark.read.option("basePath", f"{target}/updates").parquet(
+        *(f"{target}/updates/batch_id={n}" for n in sorted(batches) if n > merged)
+    )
+    if merged >= 0:
+        old = spark.read.parquet(f"{target}/merged/upto={merged}")
+        updates = updates.unionByName(old.withColumn("batch_id", F.lit(merged)))
+    # The newest version is found by partial aggregation, before any shuffle.
+    values = [name for name in updates.columns if name not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+    return newest.select(*keys, "_newest.*").select([name for name in updates.columns if name != "batch_id"])
 
 
 # ---- monthly net sales per country --------------------------------------------------------------
@@ -87,7 +112,7 @@ def period_totals_updates(lines: DataFrame) -> DataFrame:
 
 def stream_period_totals(lines: DataFrame, target: str, checkpoint: str) -> None:
     """Run the totals stream over everything landed so far."""
-    writer = period_totals_updates(lines).writeStream.outputMode("update").foreachBatch(versioned_sink(target))
+    writer = period_totals_updates(lines).writeStream.outputMode("update").foreachBatch(versioned_sink(target, _TOTALS_KEYS))
     run_until_caught_up(writer, checkpoint)
 
 
@@ -107,8 +132,13 @@ def period_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_distinct_lines(lines: DataFrame, target: str, checkpoint: str) -> None:
-    """Append every line not seen before to the Parquet sink at ``target`` (NULLs compare equal)."""
-    writer = lines.dropDuplicates().writeStream.outputMode("append").format("parquet").option("path", target)
+    """Append every line not seen before to the Parquet sink at ``target`` (NULLs compare equal).
+
+    The state keeps 32 bytes of each line, a hash of its text in JSON, which tells NULL from ''.
+    """
+    row = F.unhex(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
+    distinct = lines.withColumn("_row", row).dropDuplicates(["_row"]).drop("_row")
+    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", target)
     run_until_caught_up(writer, checkpoint)
 
 
@@ -147,7 +177,7 @@ def month_close_sink(target: str, grace_days: int) -> Callable[[DataFrame, int],
     once it passes the month's close instant. Closing is recorded once per
     month, under the batch that closed it (a rerun of the batch rewrites it).
     """
-    write_updates = versioned_sink(target)
+    write_updates = versioned_sink(target, ["month"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_updates(batch, batch_id)
@@ -156,11 +186,9 @@ def month_close_sink(target: str, grace_days: int) -> Callable[[DataFrame, int],
         event_time = months.agg(F.max("last_posted")).first()[0]
         closing = months.where(F.lit(event_time) > close_instant(F.col("month"), grace_days))
         closed_path = f"{target}/closed"
-        try:
+        if any(n < batch_id for n in _numbers(spark, closed_path, "batch_id=")):
             earlier = spark.read.parquet(closed_path).where(F.col("batch_id") < batch_id).select("month")
             closing = closing.join(earlier, "month", "left_anti")
-        except AnalysisException:  # no month has closed yet
-            pass
         closing.select(
             "month", "closed_sales", "closed_lines", F.lit(event_time).alias("closed_at_event_time")
         ).write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")

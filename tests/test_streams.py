@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from feedyard.streaming import sales_streams
 from tests.conftest import assert_same_rows
@@ -52,7 +53,9 @@ def _land(folder: str, wave: int, rows: list[dict]) -> None:
         pq.write_table(table, os.path.join(folder, f"wave{wave}-{i}.parquet"))
 
 
-def test_streams_survive_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [1, 3, 20])
+def test_streams_survive_a_restart(spark, tmp_path, monkeypatch, merge_every):
+    monkeypatch.setattr(sales_streams, "MERGE_EVERY", merge_every)
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     os.makedirs(landing)
     schema = None
