@@ -23,6 +23,7 @@ from feedyard.functions import (
 )
 from feedyard.operators.sales import source_rows, to_sales_target
 from feedyard.plans import sql_fragments as q
+from feedyard.session import new_work_dir
 from feedyard.sinks.snapshot import over_width_values
 from feedyard.sources.tables import read_table
 
@@ -78,29 +79,24 @@ def row_reasons(invoice_lines: DataFrame) -> F.Column:
     )
 
 
-def split_quarantine(invoice_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows, quarantined rows with their reasons) of a sales feed."""
-    flagged = invoice_lines.withColumn("reasons", row_reasons(invoice_lines))
-    clean = flagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = flagged.where(F.size("reasons") > 0)
-    return clean, bad
-
+def write_quarantine(invoice_lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write a sales feed to ``target`` as a loadable table and a quarantine, and read both back.
 
-def write_quarantine(invoice_lines: DataFrame, loadable_path: str, quarantine_path: str) -> None:
-    """Write loadable rows and quarantined rows to their own Parquet tables in one pass over the feed."""
-    flagged = invoice_lines.withColumn("reasons", row_reasons(invoice_lines)).withColumn(
-        "_bad", F.size("reasons") > 0
-    )
-    flagged.write.mode("overwrite").partitionBy("_bad").parquet(quarantine_path + "_all")
-    # The split is read back from the partitioned write, so the feed is scanned once.
-    staged = invoice_lines.sparkSession.read.parquet(quarantine_path + "_all")
-    staged.where(~F.col("_bad")).drop("_bad", "reasons").write.mode("overwrite").parquet(loadable_path)
-    staged.where(F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(quarantine_path)
+    One pass over the feed writes every row once: loadable ones to ``quarantined=false``, and ones with
+    unreadable values, with their reasons, to ``quarantined=true``. Fails if something lies at the target.
+    """
+    spark = invoice_lines.sparkSession
+    flagged = invoice_lines.withColumn("reasons", row_reasons(invoice_lines))
+    flagged = flagged.withColumn("quarantined", F.size("reasons") > 0)
+    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(target)
+    written = spark.read.schema(flagged.schema).parquet(target)
+    loadable = written.where("NOT quarantined").select(invoice_lines.columns)
+    return loadable, written.where("quarantined").drop("quarantined")
 
 
 def invalid_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales feed rows with unreadable measures or period labels, each with its reasons."""
-    return split_quarantine(read_table(spark, folder, "invoice_lines"))[1]
+    """Sales feed rows with unreadable measures or period labels, each with its reasons, from their own table."""
+    return write_quarantine(read_table(spark, folder, "invoice_lines"), new_work_dir(spark, "quarantine"))[1]
 
 
 INVALID_ROWS_QUARANTINE_SQL = f"""

@@ -12,16 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.functions import decimal_or_null, strip_ws, wire_timestamp
+from feedyard.functions import decimal_or_null, or_empty, strip_ws, wire_timestamp
 from feedyard.operators.sales import net_lines
 from feedyard.plans import sql_fragments as q
 from feedyard.session import checkpoint_root
@@ -246,72 +243,66 @@ def demand_forecast(
 
 # ---- late deliveries ------------------------------------------------------------------------------
 
-_CATEGORICAL = {
-    "carrier": "CID_TRANSPORTADORA_01",
-    "dock": "CID_UBICACION_01",
-    "vehicle": "CID_VEHICULO_01",
-    "customer": "CID_CSAP_01",
-}
-_NUMERIC = {
-    "boxes": "CID_CAJAS_01",
-    "crates": "CID_HUACALES_01",
-    "appointments": "CID_CITAS_01",
-    "extra_appointments": "CID_CITAS_ADICIONAL_01",
-    "promised_days": "CID_PROM_SERVICIO_01",
-}
+#: Deliveries with boxes up to this many more count as alike.
+BOX_STEP = 40
+FACTS = ["carrier", "dock", "vehicle", "weekday", "boxes", "promised_days"]
 
 
 def dispatch_facts(deliveries: DataFrame) -> DataFrame:
-    """Labelled deliveries with facts known at dispatch only (no compliance, delay, status or arrival dates)."""
+    """Labelled deliveries with facts known at dispatch, as text (no compliance, delay, status or arrival dates)."""
     compliance = F.col("CID_CUMPLIMIENTO_01")
     invoiced = wire_timestamp("CDOC_INV_DATE")
-    guide = wire_timestamp("CID_FGUIA_01")
-    blank = F.lit("(blank)")  # Spark ML cannot name a one-hot attribute after an empty value
-    cols = [
-        F.when(F.col(src).isNull() | (F.col(src) == ""), blank).otherwise(F.col(src)).alias(name)
-        for name, src in _CATEGORICAL.items()
-    ]
-    for name, src in _NUMERIC.items():
-        value = decimal_or_null(src)
-        cols += [F.coalesce(value, F.lit(0.0)).alias(name), value.isNull().cast("double").alias(f"{name}_absent")]
-    cols.append(F.coalesce(F.dayofweek(guide), F.lit(0)).cast("string").alias("weekday"))
+    facts = {
+        "carrier": F.col("CID_TRANSPORTADORA_01"),
+        "dock": F.col("CID_UBICACION_01"),
+        "vehicle": F.col("CID_VEHICULO_01"),
+        "weekday": F.dayofweek(wire_timestamp("CID_FGUIA_01")).cast("string"),
+        "boxes": F.floor(decimal_or_null("CID_CAJAS_01") / BOX_STEP).cast("string"),
+        "promised_days": F.col("CID_DIAS_ENTREGA_01"),
+    }
     return deliveries.where(invoiced.isNotNull() & compliance.isin("Late", "On time")).select(
         F.col("CID_ENTREGA_01").alias("delivery"),
         (compliance == "Late").cast("int").alias("label"),
         invoiced.alias("invoiced"),
-        *cols,
+        *(or_empty(facts[name]).alias(name) for name in FACTS),
     )
 
 
-def late_delivery_pipeline() -> Pipeline:
-    """Index and one-hot the categorical facts, assemble with the numeric ones, fit gradient-boosted trees.
+def _log_odds(share):
+    return F.log(share / (1 - share))
+
+
+def fact_weights(train: DataFrame, late_share: float, caution: float = 100.0) -> DataFrame:
+    """How much each value of each fact raises the log-odds of a late delivery: fact, value, weight.
 
-    Trees pick up interactions (a carrier late only on some docks or weekdays)
-    that a linear model misses; one-hot vectors keep tree bins independent of
-    how many customers there are.
+    A value's share of late deliveries counts ``caution`` more deliveries with the overall share, so that a
+    value seen a few times says little. All facts are counted in one aggregation.
     """
-    cats = list(_CATEGORICAL) + ["weekday"]
-    numeric = [c for n in _NUMERIC for c in (n, f"{n}_absent")]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
-            OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep"),
-            VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + numeric, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=50, maxDepth=4, seed=3),
-        ]
-    )
+    pairs = F.array(*(F.struct(F.lit(name).alias("fact"), F.col(name).alias("value")) for name in FACTS))
+    counts = train.select("label", F.inline(pairs)).groupBy("fact", "value").agg(F.sum("label").alias("late"), F.count("*").alias("n"))
+    share = (F.col("late") + caution * late_share) / (F.col("n") + caution)
+    return counts.select("fact", "value", (_log_odds(share) - _log_odds(F.lit(late_share))).alias("weight"))
 
 
 def late_delivery_model(spark: SparkSession, folder: str, split: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
-    """Chance each delivery invoiced from ``split`` on arrives late, learned from deliveries invoiced before it."""
+    """Chance each delivery invoiced from ``split`` on arrives late, learned from deliveries invoiced before it.
+
+    The facts' weights add up, as if each spoke for itself.
+    """
     checkpoint_root(spark)
-    facts = dispatch_facts(read_table(spark, folder, "goods_deliveries")).checkpoint(eager=True)
+    facts = dispatch_facts(read_table(spark, folder, "goods_deliveries"))
     cut = F.lit(split).cast("timestamp_ntz")
     train = facts.where(F.col("invoiced") < cut)
-    scored = late_delivery_pipeline().fit(train).transform(facts.where(F.col("invoiced") >= cut))
-    scored = scored.select("delivery", "label", vector_to_array("probability")[1].alias("p_late"), "rawPrediction")
-    scored = scored.checkpoint(eager=True)
+    late, n = train.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    late_share = (late + 1) / (n + 2)
+    weights = fact_weights(train, late_share).checkpoint()
+    scored = facts.where(F.col("invoiced") >= cut)
+    for name in FACTS:
+        of_fact = weights.where(F.col("fact") == name).select(F.col("value").alias(name), F.col("weight").alias(f"of_{name}"))
+        scored = scored.join(of_fact, name, "left")
+    total = sum((F.coalesce(f"of_{name}", F.lit(0.0)) for name in FACTS), _log_odds(F.lit(late_share)))
+    scored = scored.select("delivery", "label", (1 / (1 + F.exp(-total))).alias("p_late")).checkpoint()
     if scored.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="p_late", metricName="areaUnderROC").evaluate(scored)
         log.warning("late delivery model: area under ROC on scored deliveries %.4f", auc)
-    return scored.select("delivery", "label", "p_late")
+    return scored

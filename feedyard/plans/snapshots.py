@@ -207,8 +207,12 @@ def refresh_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _blank(c: str) -> str:
+    return f"nullif({c}, '')"
+
+
 def _nullif_empty(c: str) -> str:
-    return f"nullif({c}, '') AS {c}"
+    return f"{_blank(c)} AS {c}"
 
 
 PRODUCT_COST_SNAPSHOT_SQL = (
@@ -236,3 +240,12 @@ INVENTORY_SNAPSHOT_SQL = (
     f"WHERE PAR_SEL_SPA_ID = '250' AND PAR_SEL_CATEGORY = '14' AND {_INVENTORY_QTY_SQL} <> 0"
 )
 SINK_SNAPSHOT_REPLACE_SQL = "SELECT * FROM material_costs"
+SALES_ORDERS_SNAPSHOT_SQL = (
+    "SELECT "
+    + ", ".join(
+        f'{q.decimal(c) if c in feeds.ORDERS_MEASURES else _blank(c)} AS "{feeds.ORDERS_RENAME.get(c, c)}"'
+        for c in feeds.ORDERS_SELECT
+    )
+    + f" FROM order_lines WHERE {q.month(feeds.SALES_PERIOD_FIELD)} >= DATE '2025-09-01'"
+    f" AND {q.wire_ts(feeds.ORDERS_CREATED)} >= TIMESTAMP '2025-09-01 00:00:00'"
+)

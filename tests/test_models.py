@@ -52,7 +52,7 @@ def _auc(label: np.ndarray, score: np.ndarray) -> float:
     return (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01", "sf0.1"])
 def test_late_delivery_auc(spark, folder):
     out = models.late_delivery_model(spark, os.path.join(data_root(), folder)).toPandas()
     assert out.p_late.between(0, 1).all()
