@@ -1,9 +1,10 @@
 """Decode recorded feed pages (Atom XML with OData properties) into rows.
 
 A recorded page is one HTTP response of a paged feed request. Only the XML
-parse itself runs in Python, inside ``mapInPandas`` so Spark hands whole
-Arrow batches of pages to each task; selecting pages, hashing bodies and
-everything after the parse stays in the JVM.
+parse itself runs in Python, inside ``mapInArrow``; selecting pages, hashing
+bodies and everything after the parse stays in the JVM. A task hands on the
+rows of each page before it parses the next, so it holds one decoded page at
+a time, however many pages it reads.
 
 ``decode_pages`` yields, per page, one summary row (``entry_no`` NULL) with the
 page's kind, entry count and count of entries holding properties, plus one row
@@ -16,7 +17,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -29,6 +30,9 @@ FEED = "feed"
 MALFORMED = "malformed"
 NOT_A_FEED = "not_a_feed"
 
+# Rows of a page that are handed on together.
+ROWS_AT_ONCE = 2000
+
 DECODED_FIELDS = [
     StructField("kind", StringType()),
     StructField("n_entries", IntegerType()),
@@ -54,48 +58,51 @@ def parse_page(body: str | bytes) -> tuple[str, int, list[tuple[int, list[str],
         return NOT_A_FEED, 0, []
     entries = root.findall(ATOM_NS + "entry")
     out = []
+    names: dict[str, str] = {}
     for entry_no, entry in enumerate(entries):
         props = entry.find(f"{ATOM_NS}content/{METADATA_NS}properties")
         if props is None:
             continue
-        keys: list[str] = []
-        values: list[str] = []
-        seen: set[str] = set()
+        found: dict[str, str] = {}
         for field in props:
-            if not isinstance(field.tag, str):
-                continue
-            name = field.tag.rsplit("}", 1)[-1]
-            if name in seen:
+            name = names.get(field.tag)
+            if name is None:
+                name = names[field.tag] = field.tag.rsplit("}", 1)[-1]
+            if name in found:
                 continue
-            seen.add(name)
-            keys.append(name)
-            values.append("" if field.get(METADATA_NS + "null") == "true" else "".join(field.itertext()))
-        out.append((entry_no, keys, values))
+            if field.attrib and field.get(METADATA_NS + "null") == "true":
+                found[name] = ""
+            else:
+                found[name] = "".join(field.itertext()) if len(field) else field.text or ""
+        out.append((entry_no, list(found), list(found.values())))
     return FEED, len(entries), out
 
 
 def _decode_batches(passthrough: list[str], with_entries: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows: dict[str, list] = {c: [] for c in passthrough}
-            for c in ("kind", "n_entries", "n_rows", "entry_no", "keys", "values"):
-                rows[c] = []
-            meta = pdf[passthrough].to_dict("records")
-            for rec, body in zip(meta, pdf["body"].tolist()):
+    def rows_of(page: pa.RecordBatch, summary: tuple[str | None, int, int], lines: list[tuple]) -> pa.RecordBatch:
+        entry_no, keys, values = zip(*lines)
+        first = pa.array([0] * len(lines), pa.int32())
+        copied = [page.column(name).take(first) for name in passthrough]
+        kind, n_entries, n_rows = ([value] * len(lines) for value in summary)
+        decoded = [
+            pa.array(kind, pa.string()),
+            pa.array(n_entries, pa.int32()),
+            pa.array(n_rows, pa.int32()),
+            pa.array(entry_no, pa.int32()),
+            pa.array(keys, pa.list_(pa.string())),
+            pa.array(values, pa.list_(pa.string())),
+        ]
+        return pa.RecordBatch.from_arrays([*copied, *decoded], [*passthrough, *(f.name for f in DECODED_FIELDS)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                page = batch.slice(i, 1)
+                body = page.column("body")[0].as_py()
                 kind, n_entries, entries = (None, 0, []) if body is None else parse_page(body)
                 lines = [(None, None, None)] + (entries if with_entries else [])
-                for entry_no, keys, values in lines:
-                    for c in passthrough:
-                        rows[c].append(rec[c])
-                    rows["kind"].append(kind)
-                    rows["n_entries"].append(n_entries)
-                    rows["n_rows"].append(len(entries))
-                    rows["entry_no"].append(entry_no)
-                    rows["keys"].append(keys)
-                    rows["values"].append(values)
-            out = pd.DataFrame(rows)
-            out["entry_no"] = out["entry_no"].astype("Int32")
-            yield out
+                for start in range(0, len(lines), ROWS_AT_ONCE):
+                    yield rows_of(page, (kind, n_entries, len(entries)), lines[start : start + ROWS_AT_ONCE])
 
     return run
 
@@ -109,7 +116,7 @@ def decode_pages(pages: DataFrame, passthrough: list[str], with_entries: bool =
     """
     src = pages.select(*passthrough, "body")
     schema = StructType([f for f in src.schema.fields if f.name in passthrough] + DECODED_FIELDS)
-    decoded = src.mapInPandas(_decode_batches(passthrough, with_entries), schema)
+    decoded = src.mapInArrow(_decode_batches(passthrough, with_entries), schema)
     return decoded.withColumn(
         "properties", F.when(F.col("entry_no").isNotNull(), F.map_from_arrays("keys", "values"))
     ).drop("keys", "values")

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedyard.plans import page_scans
+from feedyard.sources import pages as page_source
 from feedyard.sources.pages import FEED, MALFORMED, NOT_A_FEED, parse_page
 from feedyard.streaming import page_ingest
 from feedyard.streaming.sales_streams import read_landing
@@ -284,3 +285,14 @@ def test_stream_parses_each_page_once(spark, pages_dir, tmp_path):
     failed = {d[0]: d[6] for d in decisions if d[6] != "ok"}
     held = page_ingest.quarantined_pages(spark, target).select("capture_id", "outcome").distinct().collect()
     assert {r.capture_id: r.outcome for r in held} == failed
+
+
+def test_rows_of_a_page_are_handed_on_before_the_next_is_parsed(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(page_source, "parse_page", lambda body: parsed.append(body) or parse_page(body))
+    bodies = [feed(entry(A="1"), entry(A="2")), feed(entry(A="3")), None]
+    batch = pa.RecordBatch.from_pydict({"page_id": [7, 8, 9], "body": bodies})
+    seen = []
+    for rows in page_source._decode_batches(["page_id"], True)(iter([batch])):
+        seen += [(len(parsed), r["page_id"], r["n_entries"], r["values"]) for r in rows.to_pylist()]
+    assert seen == [(1, 7, 2, None), (1, 7, 2, ["1"]), (1, 7, 2, ["2"]), (2, 8, 1, None), (2, 8, 1, ["3"]), (2, 9, 0, None)]
