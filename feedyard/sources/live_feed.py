@@ -16,6 +16,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain
 from urllib.parse import quote, urlencode
 
 import pyarrow as pa
@@ -47,7 +48,7 @@ class LiveFeed(DataSource):
 
     Options: ``feed`` (a name in ``feedyard.feeds.FEEDS``), ``url`` of the report, ``filter`` (an OData
     condition that the service applies), ``top`` (rows a page; the feed's own page size if left out),
-    ``partitions`` (pages fetched at the same time), ``user`` and ``password``.
+    ``partitions`` (series of pages, each read by one task), ``user`` and ``password``.
 
     A subclass may fetch pages in another way than by HTTP.
     """
@@ -94,13 +95,13 @@ class LiveFeedReader(DataSourceReader):
     def read(self, partition: PageSeries) -> Iterator[pa.RecordBatch]:
         page = partition.first
         while True:
-            n_entries, rows = self._page(page * self.top)
-            yield _batch(self.feed, rows)
+            n_entries, entries = self._page(page * self.top)
+            yield _batch(self.feed, entries)
             if n_entries < self.top:
                 return
             page += partition.step
 
-    def _page(self, skip: int) -> tuple[int, list[list[tuple[str, str]]]]:
+    def _page(self, skip: int) -> tuple[int, list[tuple[int, list[str], list[str]]]]:
         status, body = self.source.fetch(skip, self.top)
         where = f"feed {self.feed}, skip {skip}, top {self.top}"
         if status != 200:
@@ -110,21 +111,26 @@ class LiveFeedReader(DataSourceReader):
             raise FeedError(f"{where}: the answer is no feed page ({kind})")
         if n_entries > self.top:
             raise FeedError(f"{where}: the page has {n_entries} entries, so the service ignores top")
-        return n_entries, [list(zip(keys, values, strict=True)) for _, keys, values in entries]
+        return n_entries, entries
 
 
-def _batch(feed: str, rows: list[list[tuple[str, str]]]) -> pa.RecordBatch:
-    columns = [pa.array([feed] * len(rows), pa.string()), pa.array(rows, pa.map_(pa.string(), pa.string()))]
-    return pa.RecordBatch.from_arrays(columns, ["feed", "properties"])
+def _batch(feed: str, entries: list[tuple[int, list[str], list[str]]]) -> pa.RecordBatch:
+    ends = accumulate((len(keys) for _, keys, _ in entries), initial=0)
+    names = pa.array(list(chain.from_iterable(keys for _, keys, _ in entries)), pa.string())
+    texts = pa.array(list(chain.from_iterable(values for _, _, values in entries)), pa.string())
+    properties = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), names, texts)
+    return pa.RecordBatch.from_arrays([pa.array([feed] * len(entries), pa.string()), properties], ["feed", "properties"])
 
 
 def read_live_feed(spark: SparkSession, feed: str, source: type[LiveFeed] = LiveFeed, **options: object) -> DataFrame:
     """All rows of a live feed (feed, properties), repeats kept; the options are those of :class:`LiveFeed`.
 
-    An entry's properties map field names to text as sent; absent fields are missing from the map.
+    An entry's properties map field names to text as sent; absent fields are missing from the map. Unless
+    ``partitions`` is given, there are twice as many as the cluster has cores, so that all of them fetch pages.
     """
     spark.dataSource.register(source)
-    given = {name: str(value) for name, value in options.items() if value is not None}
+    given = {"partitions": str(2 * spark.sparkContext.defaultParallelism)}
+    given |= {name: str(value) for name, value in options.items() if value is not None}
     return spark.read.format(source.name()).options(feed=feed, **given).load()
 
 
