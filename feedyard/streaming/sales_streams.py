@@ -21,13 +21,18 @@ of every key. Every ``MERGE_EVERY`` micro-batches the versions so far are merged
 to the newest ones in ``<target>/merged/upto=<n>``, and readers take the newest
 merge and the updates after it, so what is read grows with the number of keys,
 not with that of micro-batches. State keys (months, countries, invoices) are
-spread by hash over the shuffle partitions; large deployments should pick the
-RocksDB state store provider so state lives off-heap.
+spread by hash over the session's shuffle partitions, or over ``state_tasks``.
+Each task of each micro-batch writes files of its own, so many tasks with little
+state mostly wait for files. The number is settled when a checkpoint is first
+used. Large deployments should pick the RocksDB state store provider so state
+lives off-heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +45,44 @@ from feedyard.sinks.staging import file_names
 #: Micro-batches between two merges of the written versions.
 MERGE_EVERY = 20
 
+#: Older than any file, in days, so that no landed file is passed over for its age.
+MAX_FILE_AGE = "36500d"
+
 
 def read_landing(
-    spark: SparkSession, landing: str, schema: StructType | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    schema: StructType | None = None,
+    files_per_batch: int | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``landing``; the schema defaults to that of the files there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(landing).schema)
+    """A stream of the Parquet files landing in ``landing``, or of those with the given names.
+
+    The schema defaults to that of the files there. Files count however old they are: by default Spark
+    passes over a file that is a week older than the newest one it has read.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(landing).schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if names is not None:
+        escaped = (re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) for name in names)
+        reader = reader.option("pathGlobFilter", "{" + ",".join(escaped) + "}")
     return reader.parquet(landing)
 
 
+@contextmanager
+def at_most_state_tasks(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Streams started inside spread their state over at most so many tasks; the session's setting is put back after."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    if most is not None:
+        spark.conf.set(name, str(min(most, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything landed so far in micro-batches, then stop; progress stays in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -131,7 +163,7 @@ def period_totals(spark: SparkSession, target: str) -> DataFrame:
 # ---- each distinct line once ----------------------------------------------------------------------
 
 
-def stream_distinct_lines(lines: DataFrame, target: str, checkpoint: str) -> None:
+def stream_distinct_lines(lines: DataFrame, target: str, checkpoint: str, state_tasks: int | None = None) -> None:
     """Append every line not seen before to the Parquet sink at ``target`` (NULLs compare equal).
 
     The state keeps 32 bytes of each line, a hash of its text in JSON, which tells NULL from ''.
@@ -139,7 +171,8 @@ def stream_distinct_lines(lines: DataFrame, target: str, checkpoint: str) -> Non
     row = F.unhex(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
     distinct = lines.withColumn("_row", row).dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", target)
-    run_until_caught_up(writer, checkpoint)
+    with at_most_state_tasks(lines.sparkSession, state_tasks):
+        run_until_caught_up(writer, checkpoint)
 
 
 def distinct_lines(spark: SparkSession, target: str) -> DataFrame:

@@ -90,3 +90,17 @@ def test_streams_survive_a_restart(spark, tmp_path, monkeypatch, merge_every):
     assert close == {"2026-01-01": (35.5, 4, 1.0, 1), "2026-02-01": (None, 1, None, 0)}
     closed = {r.month.isoformat() for r in sales_streams.closed_months(spark, f"{work}/close").collect()}
     assert closed == {"2026-01-01"}
+
+
+def test_files_are_read_by_name_and_however_old_they_are(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    # made-up lines; the file that is read last is a year older than the other
+    for name, invoice, changed in (("a{1},[b].parquet", "A1", 1_750_000_000), ("b.parquet", "A2", 1_720_000_000)):
+        table = pa.Table.from_pylist([{"CCINHUUID": invoice}])
+        pq.write_table(table, os.path.join(landing, name))
+        os.utime(os.path.join(landing, name), (changed, changed))
+    for names, expected in ((["a{1},[b].parquet"], ["A1"]), (None, ["A1", "A2"])):
+        lines = sales_streams.read_landing(spark, landing, names=names)
+        sales_streams.stream_distinct_lines(lines, out, str(tmp_path / "ckpt"))
+        assert sorted(r[0] for r in sales_streams.distinct_lines(spark, out).collect()) == expected
