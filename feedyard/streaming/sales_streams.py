@@ -142,10 +142,11 @@ def period_totals_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_period_totals(lines: DataFrame, target: str, checkpoint: str) -> None:
+def stream_period_totals(lines: DataFrame, target: str, checkpoint: str, state_tasks: int | None = None) -> None:
     """Run the totals stream over everything landed so far."""
     writer = period_totals_updates(lines).writeStream.outputMode("update").foreachBatch(versioned_sink(target, _TOTALS_KEYS))
-    run_until_caught_up(writer, checkpoint)
+    with at_most_state_tasks(lines.sparkSession, state_tasks):
+        run_until_caught_up(writer, checkpoint)
 
 
 def period_totals(spark: SparkSession, target: str) -> DataFrame:
