@@ -48,6 +48,9 @@ MERGE_EVERY = 20
 #: Older than any file, in days, so that no landed file is passed over for its age.
 MAX_FILE_AGE = "36500d"
 
+#: State tasks of the month close, whose state is one row a month.
+MONTH_TASKS = 4
+
 
 def read_landing(
     spark: SparkSession,
@@ -234,7 +237,8 @@ def stream_month_close(lines: DataFrame, target: str, checkpoint: str, grace_day
     """Run the month-close stream over everything landed so far."""
     updates = month_close_updates(lines, grace_days)
     writer = updates.writeStream.outputMode("update").foreachBatch(month_close_sink(target, grace_days))
-    run_until_caught_up(writer, checkpoint)
+    with at_most_state_tasks(lines.sparkSession, MONTH_TASKS):
+        run_until_caught_up(writer, checkpoint)
 
 
 def month_close_totals(spark: SparkSession, target: str) -> DataFrame:
