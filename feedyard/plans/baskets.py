@@ -18,14 +18,16 @@ PART = 1000
 def product_pairs(held: DataFrame, part: int = PART) -> DataFrame:
     """Count the invoices that two products share (held: invoice, product, no repeats): product_a, product_b, together.
 
-    The products of a large invoice are dealt into parts, each of which meets all products of the invoice in a
-    task of its own, so no invoice is too large for a task.
+    One shuffle brings the products of an invoice together. Only those of a large invoice are dealt on into parts,
+    each of which meets all products of the invoice in a task of its own, so no invoice is too large for a task.
     """
-    parts = held.groupBy("invoice").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    sized = held.join(parts, "invoice")
-    one = sized.select("invoice", F.pmod(F.xxhash64("product"), "parts").cast("int").alias("part"), F.col("product").alias("product_a"))
-    other = sized.select("invoice", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product").alias("product_b"))
-    pairs = one.join(other, ["invoice", "part"]).where("product_a < product_b")
+    parts = F.ceil(F.count("*").over(Window.partitionBy("invoice")) / part).cast("int")
+    sized = held.select("invoice", "product", parts.alias("parts"))
+    small, large = sized.where("parts = 1").drop("parts"), sized.where("parts > 1")
+    pairs = small.withColumnRenamed("product", "product_a").join(small.withColumnRenamed("product", "product_b"), "invoice")
+    one = large.select("invoice", F.pmod(F.xxhash64("product"), "parts").cast("int").alias("part"), F.col("product").alias("product_a"))
+    other = large.select("invoice", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product").alias("product_b"))
+    pairs = pairs.unionByName(one.join(other, ["invoice", "part"]).drop("part")).where("product_a < product_b")
     return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("together"))
 
 
