Read staged entries once per micro-batch of recorded pages

Symptom: page_stream_ingest read 3.4 million rows to publish 201,412 entries from 2,907 pages.
Evidence: Each step that decides a capture read the staged pages again, entries included, though it needs only a summary row for each page.
Fix: Each micro-batch writes the latest summary rows of the captures it touched once. The decisions and the list of scanned pages read those few rows.
Effect: at 1 GB of input CPU 1501 -> 1199 s, shuffle 0.83 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.29 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 4168 -> 3139 s, shuffle 5.10 -> 4.81 GB, spill 1.92 -> 1.91 GB, read 20.11 -> 12.20 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1813 -> 1813 MB; with hot keys, at 1 GB of input CPU 1519 -> 1164 s, shuffle 0.83 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -3,9 +3,10 @@
 Every micro-batch parses its own pages, once, and stages them with a summary row for each page. It then
 decides the captures it touched again, over the summary rows of all their pages, with the paged-scan rules
 of ``feedyard.plans.page_scans``, and writes the decisions and the pages that successful scans reached.
-No earlier page is parsed or copied again. All writes overwrite the folder of their batch, so a micro-batch
-that runs again after a crash replaces what the interrupted attempt wrote, and the checkpoint marks the
-batch done only after the writes.
+No earlier page is parsed or copied again. The latest summary rows of these captures are written once, so
+that the many steps of a decision don't each read the staged entries. All writes overwrite the folder of their
+batch, so a micro-batch that runs again after a crash replaces what the interrupted attempt wrote, and the
+checkpoint marks the batch done only after the writes.
 
 The published result follows the newest decision of every capture: a page that arrives late (a missing
 page, a newer copy) simply makes its capture be decided again. Staged pages are laid out by a hash bucket
@@ -48,7 +49,9 @@ def ingest_sink(target: str):
         buckets = [row[0] for row in landed.select(BUCKET).distinct().collect()]
         staged = spark.read.parquet(f"{target}/parsed").where(F.col(BUCKET).isin(buckets))
         touched = landed.select("capture_id").distinct()
-        latest = latest_responses(page_summaries(staged).join(touched, "capture_id", "left_semi"))
+        summaries = page_summaries(staged).drop("batch_id", BUCKET)
+        store(latest_responses(summaries.join(touched, "capture_id", "left_semi")), "latest")
+        latest = spark.read.parquet(f"{target}/latest/batch_id={batch_id}")
         store(decide_captures(latest), "decisions")
         decisions = spark.read.parquet(f"{target}/decisions/batch_id={batch_id}")
         store(scanned_responses(latest, decisions), "scanned")

@@ -287,6 +287,28 @@ def test_stream_parses_each_page_once(spark, pages_dir, tmp_path):
     assert {r.capture_id: r.outcome for r in held} == failed
 
 
+def test_stream_decides_captures_without_reading_staged_entries_again(spark, tmp_path, monkeypatch):
+    # made-up pages: capture 1 is whole once its second page lands, capture 2 never gets its first page
+    at = dt.datetime(2026, 1, 1)
+    pages = [
+        (1, 1, "sales", 1, 0, at, 200, feed(entry(A="1"))),
+        (2, 2, "sales", 1, 1, at, 200, feed()),
+        (3, 1, "sales", 1, 1, at, 200, feed()),
+    ]
+    kinds = "page_id long, capture_id long, feed string, top long, skip long, fetched_at timestamp_ntz, status int, body string"
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    read = []
+    decide = page_ingest.decide_captures
+    monkeypatch.setattr(page_ingest, "decide_captures", lambda latest: read.extend(latest.inputFiles()) or decide(latest))
+    for wave in (pages[:2], pages[2:]):
+        spark.createDataFrame(wave, kinds).coalesce(1).write.mode("append").parquet(landing)
+        rows = read_landing(spark, landing, spark.read.parquet(landing).schema)
+        page_ingest.stream_pages(rows, target, str(tmp_path / "checkpoint"))
+    found = page_ingest.ingested_entries(spark, target).collect()
+    assert [(r.capture_id, r.skip, r.properties) for r in found] == [(1, 0, {"A": "1"})]
+    assert read and not [name for name in read if "/parsed/" in name]
+
+
 def test_rows_of_a_page_are_handed_on_before_the_next_is_parsed(monkeypatch):
     parsed = []
     monkeypatch.setattr(page_source, "parse_page", lambda body: parsed.append(body) or parse_page(body))
